@@ -50,27 +50,20 @@ def comparison_projection(df: DataFrame, mode: str = "compat") -> DataFrame:
     )
 
 
-def _strict_piece(c: str, dtype: T.DataType, tie: str) -> Column:
-    value = F.col(c)
-    if isinstance(dtype, TIMESTAMP_TYPES):
-        value = round_to_second(value, tie)
-    text = render_strict(value, dtype)
-    return F.when(F.col(c).isNull(), F.lit("N")).otherwise(
-        F.concat(F.char_length(text).cast("string"), F.lit(":"), text)
-    )
-
-
-def _compat_text(c: str, dtype: T.DataType, tie: str) -> Column:
-    """Java's text form of one value, as the original row comparison printed it."""
+def _text(c: str, dtype: T.DataType, mode: str, tie: str) -> Column:
+    """One value's text in the payload: strict text (NULL stays NULL) or Java's form
+    (NULL as ``null``).  Timestamps are rounded to whole seconds first."""
     value = F.col(c)
+    if mode == "strict":
+        if isinstance(dtype, TIMESTAMP_TYPES):
+            value = round_to_second(value, tie)
+        return render_strict(value, dtype)
     if isinstance(dtype, TIMESTAMP_TYPES):
         r = round_to_second(value, tie)
         sec = F.second(r)
         text = F.concat(
             F.date_format(r, "yyyy-MM-dd'T'HH:mm"),
-            F.when(sec != 0, F.concat(F.lit(":"), F.lpad(sec.cast("string"), 2, "0"))).otherwise(
-                F.lit("")
-            ),
+            F.when(sec != 0, F.concat(F.lit(":"), F.lpad(sec.cast("string"), 2, "0"))).otherwise(F.lit("")),
         )
     elif isinstance(dtype, FLOAT_TYPES):
         text = normalize_float(value, dtype).cast("string")
@@ -79,23 +72,42 @@ def _compat_text(c: str, dtype: T.DataType, tie: str) -> Column:
     return F.coalesce(text, F.lit(NULL_TEXT))
 
 
-def row_payload(df: DataFrame, mode: str = "strict", tie: str = "down", columns=None) -> Column:
-    """Payload text of each row over ``columns`` (default: the mode's compared columns)."""
+def texts_frame(df: DataFrame, mode: str = "strict", tie: str = "down", columns=None, keep=()) -> DataFrame:
+    """``keep`` columns plus ``_t0 .. _tn``, the payload text of each compared column."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = columns if columns is not None else compared_columns(df, mode)
+    cols = list(columns) if columns is not None else compared_columns(df, mode)
+    return df.select(*keep, *[_text(c, types[c], mode, tie).alias(f"_t{i}") for i, c in enumerate(cols)])
+
+
+def payload_frame(
+    df: DataFrame, mode: str = "strict", tie: str = "down", columns=None, keep=(), keep_texts: bool = False
+) -> DataFrame:
+    """``keep`` columns plus ``_payload`` (and the ``_t<i>`` texts with ``keep_texts``).
+
+    Built in two projections, texts first, so each text expression is evaluated
+    once even though the payload refers to it twice."""
+    cols = list(columns) if columns is not None else compared_columns(df, mode)
+    texts = texts_frame(df, mode, tie, cols, keep)
+    names = [f"_t{i}" for i in range(len(cols))]
     if mode == "strict":
-        pieces = [_strict_piece(c, types[c], tie) for c in cols]
+        pieces = [
+            F.when(F.col(n).isNull(), F.lit("N")).otherwise(
+                F.concat(F.char_length(F.col(n)).cast("string"), F.lit(":"), F.col(n))
+            )
+            for n in names
+        ]
     else:
-        pieces = [_compat_text(c, types[c], tie) for c in cols]
-    if not pieces:
-        return F.lit("")
-    return F.concat(*pieces)
+        pieces = [F.col(n) for n in names]
+    payload = F.concat(*pieces) if pieces else F.lit("")
+    kept = [F.col(c) for c in texts.columns if not c.startswith("_t")]
+    return texts.select(*kept, *(names if keep_texts else []), payload.alias("_payload"))
 
 
 def row_serialize(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
     """``row_id`` (first column as text) and the row's payload."""
     first = df.columns[0]
-    return df.select(F.col(first).cast("string").alias(ROW_ID), row_payload(df, mode, tie).alias("payload"))
+    p = payload_frame(df, mode, tie, keep=[F.col(first).cast("string").alias(ROW_ID)])
+    return p.select(ROW_ID, F.col("_payload").alias("payload"))
 
 
 def sha256_digest(payload: Column) -> Column:
@@ -137,15 +149,19 @@ def polynomial_hash(payload: pd.Series) -> pd.Series:
     return pd.Series(np.where(signed == minimum, signed, np.abs(signed)), dtype="int64")
 
 
+def fingerprint_frame(
+    df: DataFrame, mode: str = "strict", tie: str = "down", columns=None, keep=(), keep_texts: bool = False
+) -> DataFrame:
+    """``keep`` columns plus ``_fp``: a 32-byte SHA-256 digest (strict) or the 64-bit
+    polynomial (compat) of the row's payload."""
+    p = payload_frame(df, mode, tie, columns, keep, keep_texts)
+    fp = sha256_digest(F.col("_payload")) if mode == "strict" else polynomial_hash(F.col("_payload"))
+    return p.select(*[c for c in p.columns if c != "_payload"], fp.alias("_fp"))
+
+
 def row_fingerprint(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
     """``row_id`` and ``fingerprint``: SHA-256 hex (strict) or the 64-bit polynomial (compat)."""
     first = df.columns[0]
-    payload = row_payload(df, mode, tie)
-    fp = digest_hex(sha256_digest(payload)) if mode == "strict" else polynomial_hash(payload)
-    return df.select(F.col(first).cast("string").alias(ROW_ID), fp.alias("fingerprint"))
-
-
-def fingerprint_column(df: DataFrame, mode: str = "strict", tie: str = "down", columns=None) -> Column:
-    """Fingerprint expression used as a grouping key: 32-byte digest or a long."""
-    payload = row_payload(df, mode, tie, columns)
-    return sha256_digest(payload) if mode == "strict" else polynomial_hash(payload)
+    f = fingerprint_frame(df, mode, tie, keep=[F.col(first).cast("string").alias(ROW_ID)])
+    fp = digest_hex(F.col("_fp")) if mode == "strict" else F.col("_fp")
+    return f.select(ROW_ID, fp.alias("fingerprint"))

@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 from schemaward.functions.fingerprint import (
     compared_columns,
     digest_hex,
-    fingerprint_column,
-    row_payload,
+    fingerprint_frame,
+    payload_frame,
 )
-from schemaward.functions.values import TIMESTAMP_TYPES, render_strict, round_to_second
 
 FINDING_SCHEMA = "table_name string, kind string, row_id string, surplus long"
 
 
 def _fingerprinted(df: DataFrame, mode: str, tie: str, columns=None) -> DataFrame:
     first = df.columns[0]
-    return df.select(F.col(first).alias("_id"), fingerprint_column(df, mode, tie, columns).alias("_fp"))
+    return fingerprint_frame(df, mode, tie, columns, keep=[F.col(first).alias("_id")])
 
 
 def fingerprint_index(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
@@ -99,35 +98,40 @@ def row_findings(table: str, source: DataFrame, target: DataFrame, mode: str = "
     )
 
 
-def _compare_text(c: str, dtype, tie: str) -> F.Column:
-    v = F.col(c)
-    if isinstance(dtype, TIMESTAMP_TYPES):
-        v = round_to_second(v, tie)
-    return render_strict(v, dtype)
-
-
 def diff_changed_rows(source: DataFrame, target: DataFrame, tie: str = "down") -> DataFrame:
     """Per row id whose rows differ: ``source_only``, ``target_only``, ``changed``
     (one row on each side; ``columns`` names the differing columns in table order)
     or ``ambiguous``.
 
-    Counting is keyed by (row id, fingerprint) first, then by row id, each with
-    map-side partial aggregation, so a row id carried by a third of all rows is
-    spread over many tasks.  The changed pairs are then fetched by (row id,
-    fingerprint), never by row id alone.
+    Two aggregations and no join.  The first groups by (row id, fingerprint): equal
+    rows have equal texts, so one copy of each column's text is kept per group.
+    The second groups by row id and compares the multisets; for an id with exactly
+    one row per side it also holds that row's texts from each side.  Both are
+    partial on the map side, and the first is keyed by fingerprint too, so a row
+    id carried by a third of all rows is still spread over many tasks.
     """
     first = source.columns[0]
-    target = target.select(*source.columns)
-    types = {f.name: f.dataType for f in source.schema.fields}
-    fp_s = source.select(F.col(first).alias("_id"), fingerprint_column(source, "strict", tie).alias("_fp"), F.lit(1).alias("_side"))
-    fp_t = target.select(F.col(first).alias("_id"), fingerprint_column(target, "strict", tie).alias("_fp"), F.lit(2).alias("_side"))
-    pairs = fp_s.unionByName(fp_t).groupBy("_id", "_fp").agg(
-        F.count_if(F.col("_side") == 1).alias("n_s"), F.count_if(F.col("_side") == 2).alias("n_t")
+    cols = source.columns
+    target = target.select(*cols)
+    texts = [f"_t{i}" for i in range(len(cols))]
+
+    def side(df: DataFrame, tag: int) -> DataFrame:
+        f = fingerprint_frame(df, "strict", tie, keep=[F.col(first).alias("_id")], keep_texts=True)
+        return f.withColumn("_side", F.lit(tag))
+
+    pairs = side(source, 1).unionByName(side(target, 2)).groupBy("_id", "_fp").agg(
+        F.count_if(F.col("_side") == 1).alias("n_s"),
+        F.count_if(F.col("_side") == 2).alias("n_t"),
+        *[F.max(t).alias(t) for t in texts],
     )
+    on_s = F.col("n_s") > 0
+    on_t = F.col("n_t") > 0
     per_id = pairs.groupBy("_id").agg(
         F.sum("n_s").alias("rows_s"),
         F.sum("n_t").alias("rows_t"),
         F.count_if(F.col("n_s") != F.col("n_t")).alias("differing"),
+        *[F.max(F.when(on_s, F.col(t))).alias(f"s{t}") for t in texts],
+        *[F.max(F.when(on_t, F.col(t))).alias(f"t{t}") for t in texts],
     ).where(F.col("differing") > 0)
     kind = (
         F.when(F.col("rows_t") == 0, F.lit("source_only"))
@@ -135,31 +139,13 @@ def diff_changed_rows(source: DataFrame, target: DataFrame, tie: str = "down") -
         .when((F.col("rows_s") == 1) & (F.col("rows_t") == 1), F.lit("changed"))
         .otherwise(F.lit("ambiguous"))
     )
-    classified = per_id.select("_id", kind.alias("kind"))
-    changed_ids = classified.where(F.col("kind") == "changed").select("_id")
-    # The (row id, fingerprint) of each side's single row for a changed id.
-    changed_pairs = pairs.join(changed_ids, "_id", "left_semi")
-    src_pair = changed_pairs.where("n_s = 1").select("_id", "_fp")
-    tgt_pair = changed_pairs.where("n_t = 1").select("_id", "_fp")
-    cols = source.columns
-
-    def side(df: DataFrame, fps: DataFrame, tag: str) -> DataFrame:
-        keyed = df.select(
-            F.col(first).alias("_id"),
-            fingerprint_column(df, "strict", tie).alias("_fp"),
-            *[_compare_text(c, types[c], tie).alias(f"{tag}{i}") for i, c in enumerate(cols)],
-        )
-        return keyed.join(fps, ["_id", "_fp"], "left_semi").drop("_fp")
-
-    both = side(source, src_pair, "s").join(side(target, tgt_pair, "t"), "_id")
     differing = F.array_compact(
-        F.array(*[F.when(~F.col(f"s{i}").eqNullSafe(F.col(f"t{i}")), F.lit(c)) for i, c in enumerate(cols)])
+        F.array(*[F.when(~F.col(f"s{t}").eqNullSafe(F.col(f"t{t}")), F.lit(c)) for t, c in zip(texts, cols)])
     )
-    changed = both.select("_id", differing.alias("columns"))
-    return classified.join(changed, "_id", "left").select(
+    return per_id.select(
         F.col("_id").cast("string").alias("row_id"),
-        "kind",
-        F.when(F.col("kind") == "changed", F.col("columns")).alias("columns"),
+        kind.alias("kind"),
+        F.when(kind == "changed", differing).alias("columns"),
     )
 
 
@@ -194,10 +180,10 @@ def table_checksum(spark: SparkSession, tables: dict, tie: str = "down") -> Data
     """
     parts = []
     for name, df in tables.items():
-        hexfp = F.sha2(row_payload(df, "strict", tie), 256)
+        hexfp = F.sha2(F.col("_payload"), 256)
         hi = F.conv(F.substring(hexfp, 1, 8), 16, 10).cast("decimal(38,0)")
         lo = F.conv(F.substring(hexfp, 9, 8), 16, 10).cast("decimal(38,0)")
-        agg = df.select(hi.alias("hi"), lo.alias("lo")).agg(
+        agg = payload_frame(df, "strict", tie).select(hi.alias("hi"), lo.alias("lo")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum("hi"), F.lit(0)).alias("hi"),
             F.coalesce(F.sum("lo"), F.lit(0)).alias("lo"),
