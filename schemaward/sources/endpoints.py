@@ -75,6 +75,8 @@ class Endpoint:
         return spark.table(self.location(table))
 
     def exists(self, spark: SparkSession, table: str) -> bool:
+        if self.format in FILE_FORMATS:
+            return path_exists(spark, self.location(table))
         try:
             self.read(spark, table).schema
             return True
@@ -98,6 +100,14 @@ class Endpoint:
             w.saveAsTable(self.location(table))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system (local,
+    HDFS or an object store alike) without starting a read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def _normalise_path(path: str) -> str:
     p = path if "://" in path or path.startswith("file:") else "file://" + path
     p = p.replace("file:///", "file:/").replace("file://", "file:")

@@ -24,7 +24,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 ENTRY_TYPE = T.ArrayType(
     T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.StringType())])
@@ -48,10 +47,11 @@ DOCUMENT_COLUMNS = ["oid", "collection", "run_id", "chunk", "written_at", "colum
 
 def scan_store(spark: SparkSession, store: str) -> DataFrame:
     """Every document in the store; an empty DataFrame when nothing was written yet."""
-    try:
-        df = spark.read.schema(STORE_SCHEMA).parquet(store)
-    except AnalysisException:
+    from schemaward.sources.endpoints import path_exists
+
+    if not path_exists(spark, store):
         return spark.createDataFrame([], STORE_SCHEMA)
+    df = spark.read.schema(STORE_SCHEMA).parquet(store)
     return df.select(*[f.name for f in STORE_SCHEMA.fields])
 
 
