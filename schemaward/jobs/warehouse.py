@@ -266,9 +266,10 @@ def match_null(spark, data_dir):
 
 
 def _matches(spark, data_dir, column):
-    staff = read(spark, data_dir, "staff")
+    """Rows each stored text of one ``staff`` column selects, compared as values."""
+    staff = read(spark, data_dir, "staff").select(column)
     rc = checks.value_recount(spark, {"staff": staff}, docs(spark, data_dir), "latest")
-    return rc.where(F.col("column_name") == column).select("value", F.col("source_count").alias("rows"))
+    return rc.select("value", F.col("source_count").alias("rows"))
 
 
 def match_datetime(spark, data_dir):

@@ -168,7 +168,7 @@ def check_histogram_missing(spark: SparkSession, tables: dict, docs: DataFrame,
     chosen = select_runs(docs.where(F.col("collection").isin(list(tables))), run)
     have = chosen.select(F.col("collection").alias("table_name"), F.col("columnName").alias("column_name")).distinct()
     cols = _typed_columns(spark, tables)
-    missing = cols.join(have, ["table_name", "column_name"], "left_anti").orderBy("table_name", "ordinal_position")
+    missing = cols.join(have, ["table_name", "column_name"], "left_anti")
     return missing.select(
         "table_name",
         "column_name",

@@ -24,7 +24,7 @@ from schemaward.operators.histograms import schema_histograms
 from schemaward.sources.endpoints import columns_frame
 
 
-def _stack(agg_row: DataFrame, table: str, names: list[str], fields: list[str], schema: str) -> DataFrame:
+def _stack(agg_row: DataFrame, table: str, names: list[str], fields: list[str]) -> DataFrame:
     """Turn a one-row aggregate with ``<field>_<i>`` columns into one row per column."""
     structs = [
         F.struct(F.lit(n).alias("column_name"), *[F.col(f"{f}_{i}").alias(f) for f in fields])
@@ -38,7 +38,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     """``(column_name, rows)``: NULLs per column, one pass over the table."""
     names = df.columns
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"rows_{i}") for i, c in enumerate(names)])
-    return _stack(agg, "", names, ["rows"], "").select("column_name", "rows")
+    return _stack(agg, "", names, ["rows"]).select("column_name", "rows")
 
 
 def half_second_timestamps(tables: dict) -> DataFrame:
@@ -52,7 +52,7 @@ def half_second_timestamps(tables: dict) -> DataFrame:
         for i, c in enumerate(ts):
             exprs.append(F.count(F.col(c)).alias(f"rows_{i}"))
             exprs.append(F.count_if(microsecond_fraction(c) == 500_000).alias(f"halves_{i}"))
-        parts.append(_stack(df.agg(*exprs), name, ts, ["rows", "halves"], ""))
+        parts.append(_stack(df.agg(*exprs), name, ts, ["rows", "halves"]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -69,26 +69,31 @@ def null_text_collisions(tables: dict) -> DataFrame:
         for i, c in enumerate(strs):
             exprs.append(F.count_if(F.col(c).isNull()).alias(f"nulls_{i}"))
             exprs.append(F.count_if(F.col(c) == F.lit("null")).alias(f"null_texts_{i}"))
-        parts.append(_stack(df.agg(*exprs), name, strs, ["nulls", "null_texts"], ""))
+        parts.append(_stack(df.agg(*exprs), name, strs, ["nulls", "null_texts"]))
     return reduce(DataFrame.unionByName, parts)
 
 
 def compare_row_counts(source: dict, target: dict) -> DataFrame:
-    """Row counts of each source table beside its copy (NULL without a copy)."""
+    """Row counts of each source table beside its copy (NULL without a copy).
+
+    Both counts of a pair come from one aggregate over the two sides unioned."""
     parts = []
     for name, df in source.items():
-        s = df.agg(F.count(F.lit(1)).alias("source_rows"))
+        s = df.select(F.lit(1).alias("_s"), F.lit(0).alias("_t"))
         if target.get(name) is not None:
-            t = target[name].agg(F.count(F.lit(1)).alias("target_rows"))
-            row = s.crossJoin(t)  # two single-row aggregates
+            s = s.unionByName(target[name].select(F.lit(0).alias("_s"), F.lit(1).alias("_t")))
+            t_rows = F.sum("_t")
         else:
-            row = s.withColumn("target_rows", F.lit(None).cast("long"))
+            t_rows = F.lit(None).cast("long")
+        row = s.agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("source_rows"), t_rows.alias("target_rows"))
+        if target.get(name) is not None:
+            row = row.withColumn("target_rows", F.coalesce("target_rows", F.lit(0)))
         parts.append(
             row.select(
                 F.lit(name).alias("table_name"),
-                "source_rows",
-                "target_rows",
-                (F.col("source_rows") - F.col("target_rows")).alias("difference"),
+                F.col("source_rows").cast("long"),
+                F.col("target_rows").cast("long"),
+                (F.col("source_rows") - F.col("target_rows")).cast("long").alias("difference"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -107,10 +112,6 @@ def column_profile_summary(spark: SparkSession, tables: dict) -> DataFrame:
         F.sum("count").alias("rows"),
         F.coalesce(F.sum(F.when(~non_null, F.col("count"))), F.lit(0)).alias("nulls"),
         F.count_if(non_null).alias("distinct"),
-        F.min_by(
-            F.struct(F.col("value"), F.col("count")),
-            F.struct((-F.col("count")).alias("c"), F.col("value").alias("v")),
-        ).alias("_top_any"),
         F.min_by(
             F.struct(F.col("value"), F.col("count")),
             F.when(non_null, F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))),
@@ -161,7 +162,6 @@ def approx_column_sizes(tables: dict, rsd: float = 0.01) -> DataFrame:
     parts = []
     for name, df in tables.items():
         types = {f.name: f.dataType for f in df.schema.fields}
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
         cells = df.select(
             F.explode(
                 F.array(
@@ -178,21 +178,27 @@ def approx_column_sizes(tables: dict, rsd: float = 0.01) -> DataFrame:
                 )
             ).alias("cell")
         ).select("cell.column_name", "cell.text")
+        # Every row gives one cell per column, NULL or not, so the cell count of a
+        # column is the table's row count.
+        per_column = cells.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", rsd).alias("approx_distinct")
+        )
         sized = cells.where(F.col("text").isNotNull()).withColumn("len", F.octet_length("text"))
         per_bucket = sized.groupBy("column_name", _length_bucket(F.col("len")).alias("bucket")).agg(
             F.approx_count_distinct("text", rsd).alias("d"), F.avg("len").alias("mean_len")
         )
-        per_column = sized.groupBy("column_name").agg(F.approx_count_distinct("text", rsd).alias("approx_distinct"))
-        bytes_ = per_bucket.groupBy("column_name").agg(F.round(F.sum(F.col("d") * F.col("mean_len"))).cast("long").alias("approx_bytes"))
-        cols = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, pos int")
+        bytes_ = per_bucket.groupBy("column_name").agg(
+            F.round(F.sum(F.col("d") * F.col("mean_len"))).cast("long").alias("approx_bytes")
+        )
+        # One row per column of the schema.
+        cols = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
         parts.append(
             cols.join(per_column, "column_name", "left")
             .join(bytes_, "column_name", "left")
-            .crossJoin(rows)  # single-row aggregate
             .select(
                 F.lit(name).alias("table_name"),
                 "column_name",
-                F.col("rows").cast("long"),
+                F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                 F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"),
                 F.coalesce("approx_bytes", F.lit(0)).cast("long").alias("approx_bytes"),
             )
