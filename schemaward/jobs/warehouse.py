@@ -368,6 +368,16 @@ def verify_copy_compat(spark, data_dir):
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "compat", "down")
 
 
+def verify_copy_summary(spark, data_dir):
+    """Per source table: status, rows on each side and the surplus on each side."""
+    return verify.verify_copy_summary(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
+
+
+def histogram_drift(spark, data_dir):
+    """Values whose count moved between each table's latest stored run and now."""
+    return checks.histogram_drift(spark, frames(spark, data_dir), docs(spark, data_dir))
+
+
 def check_copy_schema(spark, data_dir):
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
 

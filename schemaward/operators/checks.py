@@ -112,6 +112,46 @@ def value_recount(spark: SparkSession, tables: dict, docs: DataFrame, run: str =
     )
 
 
+def histogram_drift(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
+    """Every value whose count moved between the chosen stored run and the current
+    tables, in both directions: ``stored_count`` and ``current_count`` (0 where the
+    value is absent on that side) and ``change``.
+
+    Unlike the count check, values that appeared since profiling are listed too.
+    Only columns with documents in the run are compared; the missing-histogram
+    check covers the others.
+    ``value`` is the stored text, or the strict text for values only present now.
+    One full outer join of the stored entries with the source histogram on the
+    canonical key; stored texts that do not parse stay unmatched."""
+    stored = _with_keys(spark, stored_values(docs, list(tables), run), tables).select(
+        "table_name", "column_name", "key", F.col("value").alias("stored_value"), "stored_count",
+        F.lit(True).alias("_in_store"),
+    )
+    documented = (
+        _run_documents(docs, list(tables), run)
+        .select(F.col("collection").alias("table_name"), F.col("columnName").alias("column_name"))
+        .distinct()
+    )
+    hist = schema_histograms(spark, tables, "strict")
+    # documented has one row per stored column: bounded by the schema.
+    current = hist.join(F.broadcast(documented), ["table_name", "column_name"], "left_semi").select(
+        "table_name", "column_name", strict_key_of_text(F.col("value")).alias("key"),
+        F.col("value").alias("current_value"), F.col("count").alias("current_count"),
+    )
+    both = stored.join(current, ["table_name", "column_name", "key"], "full_outer")
+    in_store = F.col("_in_store").isNotNull()
+    s = F.when(in_store, F.col("stored_count")).otherwise(F.lit(0)).cast("long")
+    c = F.coalesce("current_count", F.lit(0)).cast("long")
+    return both.where(~s.eqNullSafe(c)).select(
+        "table_name",
+        "column_name",
+        F.when(in_store, F.col("stored_value")).otherwise(F.col("current_value")).alias("value"),
+        s.alias("stored_count"),
+        c.alias("current_count"),
+        (c - s).alias("change"),
+    )
+
+
 def check_histogram_counts(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
     """``count_mismatch`` for every stored value whose count differs from a recount."""
     rc = value_recount(spark, tables, docs, run)

@@ -133,10 +133,9 @@ def histogram_documents(df: DataFrame, mode: str = "strict") -> DataFrame:
     # The column list is schema metadata: one row per column.
     cols = _columns_of(spark, df)
     empty = F.array().cast(docs.schema["entries"].dataType)
-    return (
-        cols.join(F.broadcast(docs), "column_name", "left")  # docs: one row per column
-        .orderBy("position")
-        .select(F.col("column_name").alias("columnName"), F.coalesce("entries", empty).alias("entryHistograms"))
+    # Each document row carries a whole column's entries, so it is not broadcast.
+    return cols.join(docs, "column_name", "left").select(
+        F.col("column_name").alias("columnName"), F.coalesce("entries", empty).alias("entryHistograms")
     )
 
 

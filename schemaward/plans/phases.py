@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from schemaward.plans.migrate import migrate_schema
 from schemaward.plans.verify import verify_copy, verify_histograms
 from schemaward.sources.endpoints import Endpoint, table_names
-from schemaward.sources.store import scan_store
+from schemaward.sources.store import new_run_id, scan_store
 
 PHASES = ("migrate", "verify_copy", "verify_histograms")
+log = logging.getLogger(__name__)
 
 
 def run_all_phases(
@@ -34,8 +36,6 @@ def run_all_phases(
     run_id: list[str] = []
 
     def migrate() -> int:
-        from schemaward.sources.store import new_run_id
-
         run_id.append(new_run_id(spark, store))
         migrate_schema(spark, src, dst, store, catalog, schema, tables, run_id=run_id[0])
         return 0
@@ -57,8 +57,8 @@ def run_all_phases(
         try:
             n = step()
             status = "passed" if n == 0 else "failed"
-        except Exception as exc:  # a phase that raises fails; the error is reported
-            spark.sparkContext.setLocalProperty("schemaward.last_error", repr(exc)[:500])
+        except Exception:
+            log.exception("phase %s failed", phase)
             n, status = None, "failed"
         rows.append((phase, status, n, time.monotonic() - start))
         failed = status == "failed"

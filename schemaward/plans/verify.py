@@ -17,7 +17,7 @@ from schemaward.operators.checks import (
     verify_histogram_findings_compat,
 )
 from schemaward.operators.diff import FINDING_SCHEMA as COPY_FINDING_SCHEMA
-from schemaward.operators.diff import row_findings
+from schemaward.operators.diff import row_findings, side_counts
 from schemaward.sources.endpoints import Endpoint
 
 
@@ -95,6 +95,54 @@ def verify_copy(
     return reduce(DataFrame.unionByName, parts)
 
 
+SUMMARY_SCHEMA = (
+    "table_name string, status string, source_rows long, target_rows long, source_only long, "
+    "source_surplus long, target_only long, target_surplus long"
+)
+
+
+def verify_copy_summary(
+    spark: SparkSession, src: Endpoint, dst: Endpoint, tables, mode: str = "strict", tie: str = "down"
+) -> DataFrame:
+    """One row per table pair: ``status`` (``equal``, ``differs``, ``missing_table``,
+    ``schema_mismatch``), rows on each side, and the number of fingerprints and rows
+    in surplus on each side.
+
+    Computed from the same per-fingerprint aggregate as :func:`verify_copy`, folded
+    once more per table; nothing is scanned twice."""
+    meta = []
+    parts = []
+    for t in tables:
+        if not dst.exists(spark, t):
+            meta.append((t, "missing_table", None, None, None, None, None, None))
+            continue
+        source, target = src.read(spark, t), dst.read(spark, t)
+        if schema_differences(source, target):
+            meta.append((t, "schema_mismatch", None, None, None, None, None, None))
+            continue
+        c = side_counts(source, target, mode, tie)
+        extra_s = F.greatest(F.col("n_source") - F.col("n_target"), F.lit(0))
+        extra_t = F.greatest(F.col("n_target") - F.col("n_source"), F.lit(0))
+        agg = c.agg(
+            F.coalesce(F.sum("n_source"), F.lit(0)).alias("source_rows"),
+            F.coalesce(F.sum("n_target"), F.lit(0)).alias("target_rows"),
+            F.count_if(extra_s > 0).alias("source_only"),
+            F.coalesce(F.sum(extra_s), F.lit(0)).alias("source_surplus"),
+            F.count_if(extra_t > 0).alias("target_only"),
+            F.coalesce(F.sum(extra_t), F.lit(0)).alias("target_surplus"),
+        )
+        status = F.when((F.col("source_only") + F.col("target_only")) == 0, F.lit("equal")).otherwise(F.lit("differs"))
+        parts.append(
+            agg.select(
+                F.lit(t).alias("table_name"),
+                status.alias("status"),
+                *[F.col(n).cast("long").alias(n) for n in agg.columns],
+            )
+        )
+    parts.append(spark.createDataFrame(meta, SUMMARY_SCHEMA))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def verify_histograms(
     spark: SparkSession, src: Endpoint, docs: DataFrame, tables, run: str = "latest", mode: str = "strict"
 ) -> DataFrame:

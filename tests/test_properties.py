@@ -201,3 +201,28 @@ def test_decimal_and_binary_round_trip(spark):
 
 def test_duckdb_helper_reads_folder(data_root):
     assert duckdb_rows(os.path.join(data_root, "sf0.001"), "select count(*) from departments")[0][0] == 24
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_drift_agrees_with_recount_and_totals(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    drift = warehouse.histogram_drift(spark, path).collect()
+    recount = checks.value_recount(spark, warehouse.frames(spark, path), warehouse.docs(spark, path)).collect()
+    moved = {(r.table_name, r.column_name, r.value): (r.stored_count, r.source_count)
+             for r in recount if r.stored_count != r.source_count}
+    listed = {}
+    for r in drift:
+        # A stored 'null' (NULL in the original format) and a current text 'null'
+        # can both be listed under the text null.
+        listed.setdefault((r.table_name, r.column_name, r.value), []).append((r.stored_count, r.current_count))
+    for k, v in moved.items():
+        assert v in listed[k]
+    stored_total = Counter()
+    for r in recount:
+        stored_total[(r.table_name, r.column_name)] += r.stored_count or 0
+    change = Counter()
+    for r in drift:
+        change[(r.table_name, r.column_name)] += r.change
+    rows = {t: warehouse.read(spark, path, t).count() for t in {k[0] for k in stored_total}}
+    for (t, c), total in stored_total.items():
+        assert change[(t, c)] == rows[t] - total
