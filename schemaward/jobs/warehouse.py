@@ -11,7 +11,6 @@ directory.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from schemaward.functions import values as val
 from schemaward.operators import checks, diff, histograms, profile
 from schemaward.plans import migrate, phases, verify
 from schemaward.sources import endpoints as ep
+from schemaward.session import checkpoint_root
 from schemaward.sources import store as st
 
 SOURCE_SCHEMA = "hr"
@@ -64,18 +64,8 @@ def docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new folder for this job's outputs under the session's checkpoint directory,
-    which on a cluster is a shared file system every executor can reach.
-
-    A single-machine session (``local`` master) without one gets a fresh
-    temporary folder; a cluster session without one is an error."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-        root = tempfile.mkdtemp(prefix="schemaward-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    which on a cluster is a shared file system every executor can reach."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 # ---------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemaward.functions.values import FLOAT_TYPES, normalize_float, render
+from schemaward.session import materialize
 
 HISTOGRAM_COLUMNS = ["column_name", "value", "count"]
 # Above this many columns the single-aggregate unpivot plan is used.
@@ -153,7 +154,9 @@ def chunk_of(value: F.Column, chunks: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(value), chunks.cast("long")).cast("int")
 
 
-def chunked_documents(hist: DataFrame, columns: DataFrame, limit: int, keys=("column_name",)) -> DataFrame:
+def chunked_documents(
+    hist: DataFrame, columns: DataFrame, limit: int, keys=("column_name",), materialize_input: bool = True
+) -> DataFrame:
     """Split each column's histogram into ``k = max(1, ceil(S / limit))`` documents,
     ``S`` the column's total entry size; every entry lies in exactly one chunk.
 
@@ -162,6 +165,9 @@ def chunked_documents(hist: DataFrame, columns: DataFrame, limit: int, keys=("co
     holds about ``limit`` bytes, so no task collects an unbounded list.
     """
     keys = list(keys)
+    if materialize_input:
+        # The histogram feeds both the size plan and the chunks: compute it once.
+        hist = materialize(hist)
     sizes = hist.groupBy(*keys).agg(F.sum(entry_bytes(F.col("value"))).alias("bytes"))
     # sizes and columns have one row per column of the schema.
     plan = columns.join(F.broadcast(sizes), keys, "left").select(
