@@ -173,24 +173,36 @@ TWO_32 = 4294967296
 def table_checksum(spark: SparkSession, tables: dict, tie: str = "down") -> DataFrame:
     """Per table: row count and the sum modulo 2^64 of the first 64 bits of every
     row's strict fingerprint, as 16 hex digits.  Order-independent; equal
-    multisets give equal digests.
+    multisets give equal digests.  One scan and no shuffle: the partial sums are
+    combined in a single final task.
 
     The 64-bit prefix is summed as two 32-bit halves in ``decimal(38,0)``, which
     cannot overflow for any row count, and folded modulo 2^64 at the end.
     """
-    parts = []
-    for name, df in tables.items():
-        hexfp = F.sha2(F.col("_payload"), 256)
-        hi = F.conv(F.substring(hexfp, 1, 8), 16, 10).cast("decimal(38,0)")
-        lo = F.conv(F.substring(hexfp, 9, 8), 16, 10).cast("decimal(38,0)")
-        agg = payload_frame(df, "strict", tie).select(hi.alias("hi"), lo.alias("lo")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum("hi"), F.lit(0)).alias("hi"),
-            F.coalesce(F.sum("lo"), F.lit(0)).alias("lo"),
-        )
-        carry = F.floor(F.col("lo") / F.lit(TWO_32))
-        top = F.pmod(F.col("hi") + carry, F.lit(TWO_32)).cast("long")
-        bottom = F.pmod(F.col("lo"), F.lit(TWO_32)).cast("long")
-        digest = F.lower(F.concat(F.lpad(F.hex(top), 8, "0"), F.lpad(F.hex(bottom), 8, "0")))
-        parts.append(agg.select(F.lit(name).alias("table_name"), "rows", digest.alias("digest")))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_checksum(name, df, tie) for name, df in tables.items()])
+
+
+def _checksum(name: str, df: DataFrame, tie: str) -> DataFrame:
+    hexfp = F.sha2(F.col("_payload"), 256)
+    hi = F.conv(F.substring(hexfp, 1, 8), 16, 10).cast("decimal(38,0)")
+    lo = F.conv(F.substring(hexfp, 9, 8), 16, 10).cast("decimal(38,0)")
+    agg = payload_frame(df, "strict", tie).select(hi.alias("hi"), lo.alias("lo")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("hi"), F.lit(0)).alias("hi"),
+        F.coalesce(F.sum("lo"), F.lit(0)).alias("lo"),
+    )
+    carry = F.floor(F.col("lo") / F.lit(TWO_32))
+    top = F.pmod(F.col("hi") + carry, F.lit(TWO_32)).cast("long")
+    bottom = F.pmod(F.col("lo"), F.lit(TWO_32)).cast("long")
+    digest = F.lower(F.concat(F.lpad(F.hex(top), 8, "0"), F.lpad(F.hex(bottom), 8, "0")))
+    return agg.select(F.lit(name).alias("table_name"), "rows", digest.alias("digest"))
+
+
+def equal_by_checksum(source: DataFrame, target: DataFrame, tie: str = "down") -> bool:
+    """True when both sides have the same row count and checksum.
+
+    Equal multisets always pass; different ones pass only on a 64-bit collision
+    of the digest sums.  Two scans, no shuffle; one row reaches the driver."""
+    s = _checksum("s", source, tie).first()
+    t = _checksum("t", target.select(*source.columns), tie).first()
+    return s.rows == t.rows and s.digest == t.digest

@@ -41,7 +41,9 @@ def run_all_phases(
         return 0
 
     def check_copy() -> int:
-        return verify_copy(spark, src, dst, names, mode).count()
+        # Right after a migration the copies are expected equal: compare checksums
+        # first and diff row by row only the tables that disagree.
+        return verify_copy(spark, src, dst, names, mode, precheck=True).count()
 
     def check_histograms() -> int:
         docs = scan_store(spark, store)
