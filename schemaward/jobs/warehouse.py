@@ -30,35 +30,43 @@ COPY_OF = {"staff": "staff_copy", "salary_history": "salary_history_copy"}
 
 
 def source(data_dir: str) -> ep.Endpoint:
+    """The source schema: one Parquet table per name in the folder."""
     return ep.Endpoint(data_dir, "parquet", "{table}.parquet")
 
 
 def copies(data_dir: str) -> ep.Endpoint:
+    """The target schema of an earlier copy: ``<table>_copy.parquet`` in the folder."""
     return ep.Endpoint(data_dir, "parquet", "{table}_copy.parquet")
 
 
 def store_path(data_dir: str) -> str:
+    """The histogram store of earlier profiling runs."""
     return f"{data_dir.rstrip('/')}/histogram_docs.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One source table (or catalog table) of the folder."""
     return source(data_dir).read(spark, table)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database's table catalog rows."""
     return read(spark, data_dir, "schema_tables")
 
 
 def source_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the source schema's tables, from the catalog (metadata only)."""
     return ep.table_names(catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
 def frames(spark: SparkSession, data_dir: str, names=None) -> dict:
+    """Source tables by name, as DataFrames."""
     names = names if names is not None else source_tables(spark, data_dir)
     return {t: read(spark, data_dir, t) for t in names}
 
 
 def docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in the histogram store."""
     return st.scan_store(spark, store_path(data_dir))
 
 
@@ -94,33 +102,40 @@ def schema_histograms(spark, data_dir):
 
 
 def histogram_documents(spark, data_dir):
+    """One document per ``staff`` column with its sorted (value, count) entries."""
     return histograms.histogram_documents(read(spark, data_dir, "staff"), "strict")
 
 
 def histogram_documents_compat(spark, data_dir):
+    """``staff`` documents in the original store format; fails if one is too large to store."""
     return histograms.histogram_documents_compat(read(spark, data_dir, "staff"))
 
 
 def histogram_documents_chunked(spark, data_dir):
+    """``staff`` documents split by value hash into chunks of about 1 MB."""
     return histograms.histogram_documents_chunked(read(spark, data_dir, "staff"), limit=1_000_000)
 
 
 def histogram_totals(spark, data_dir):
+    """Distinct documents and the sum of their counts per table, run and column."""
     return histograms.histogram_totals(docs(spark, data_dir))
 
 
 def histogram_merge_chunks(spark, data_dir):
+    """One merged histogram per table, run and column from chunked and repeated documents."""
     entries = st.histogram_entries(st.distinct_documents(docs(spark, data_dir)))
     return histograms.merged_histograms(entries)
 
 
 def histogram_run_diff(spark, data_dir):
+    """Values of ``staff`` whose stored count changed between the two profiling runs."""
     staff_docs = st.distinct_documents(st.histogram_store_scan(spark, store_path(data_dir), "staff"))
     entries = histograms.merged_histograms(st.histogram_entries(staff_docs))
     return histograms.histogram_run_diff(entries, "2026-11-01T02:00:00Z", "2026-11-24T02:00:00Z")
 
 
 def histogram_store_runs(spark, data_dir):
+    """The profiling runs in the store with document counts and write times."""
     return st.runs_in_store(docs(spark, data_dir))
 
 
@@ -130,14 +145,17 @@ def histogram_store_runs(spark, data_dir):
 
 
 def histogram_store_scan(spark, data_dir):
+    """Every stored document of the ``staff`` collection, as stored."""
     return st.histogram_store_scan(spark, store_path(data_dir), "staff").select(*st.DOCUMENT_COLUMNS)
 
 
 def histogram_lookup(spark, data_dir):
+    """The ``rating`` documents of the latest ``staff`` run."""
     return st.histogram_lookup(spark, store_path(data_dir), "staff", "rating", "latest").select(*st.DOCUMENT_COLUMNS)
 
 
 def histogram_entries(spark, data_dir):
+    """Every stored entry with its count parsed as an integer."""
     return st.histogram_entries(docs(spark, data_dir)).select(
         "oid", "collection", "run_id", "chunk", "column_name", "value", "count"
     )
@@ -150,6 +168,7 @@ def histogram_store_append(spark, data_dir):
 
 
 def histogram_bad_entries(spark, data_dir):
+    """Documents and entries of the store that cannot be checked, written to a quarantine folder."""
     out = work_dir(spark, "quarantine")
     return checks.histogram_bad_entries(
         spark,
@@ -167,46 +186,57 @@ def histogram_bad_entries(spark, data_dir):
 
 
 def row_serialize(spark, data_dir):
+    """The strict payload text of every ``salary_history`` row."""
     return fpr.row_serialize(read(spark, data_dir, "salary_history"), "strict")
 
 
 def row_fingerprint(spark, data_dir):
+    """The SHA-256 fingerprint of every ``salary_history`` row."""
     return fpr.row_fingerprint(read(spark, data_dir, "salary_history"), "strict")
 
 
 def row_fingerprint_compat(spark, data_dir):
+    """The original 64-bit polynomial fingerprint of every ``staff`` row."""
     return fpr.row_fingerprint(read(spark, data_dir, "staff"), "compat")
 
 
 def fingerprint_index(spark, data_dir):
+    """Distinct ``salary_history`` fingerprints with row counts and a labelling row id."""
     return diff.fingerprint_index(read(spark, data_dir, "salary_history"), "strict")
 
 
 def comparison_projection(spark, data_dir):
+    """``staff`` rows split into row id and the original positional comparison window."""
     return fpr.comparison_projection(read(spark, data_dir, "staff"), "compat")
 
 
 def _pair(spark, data_dir, table):
+    """A source table and its earlier copy."""
     return read(spark, data_dir, table), copies(data_dir).read(spark, table)
 
 
 def diff_source_only(spark, data_dir):
+    """``salary_history`` rows missing from (or fewer in) its copy."""
     return diff.diff_source_only(*_pair(spark, data_dir, "salary_history"))
 
 
 def diff_target_only(spark, data_dir):
+    """Rows of the ``salary_history`` copy missing from (or fewer in) the source."""
     return diff.diff_target_only(*_pair(spark, data_dir, "salary_history"))
 
 
 def diff_changed_rows(spark, data_dir):
+    """``staff`` row ids whose rows differ from the copy, with the changed columns."""
     return diff.diff_changed_rows(*_pair(spark, data_dir, "staff"))
 
 
 def duplicate_rows(spark, data_dir):
+    """Whole ``salary_history`` rows stored more than once."""
     return diff.duplicate_rows(read(spark, data_dir, "salary_history"))
 
 
 def repeated_row_ids(spark, data_dir):
+    """Row ids carried by several rows in ``staff``, its copy and ``departments``."""
     tables = {
         "staff": read(spark, data_dir, "staff"),
         "staff_copy": copies(data_dir).read(spark, "staff"),
@@ -216,6 +246,7 @@ def repeated_row_ids(spark, data_dir):
 
 
 def _five_tables(spark, data_dir):
+    """The source tables and both copies."""
     tables = frames(spark, data_dir)
     for t, copy_name in COPY_OF.items():
         tables[copy_name] = copies(data_dir).read(spark, t)
@@ -223,10 +254,12 @@ def _five_tables(spark, data_dir):
 
 
 def table_checksum(spark, data_dir):
+    """Row count and order-independent checksum of each source table and copy."""
     return diff.table_checksum(spark, _five_tables(spark, data_dir))
 
 
 def compare_row_counts(spark, data_dir):
+    """Row counts of each source table beside its copy."""
     src = frames(spark, data_dir)
     dst = copies(data_dir)
     tgt = {t: dst.read(spark, t) if dst.exists(spark, t) else None for t in src}
@@ -239,19 +272,23 @@ def compare_row_counts(spark, data_dir):
 
 
 def render_values(spark, data_dir):
+    """Every ``staff`` value in its strict text form."""
     df = read(spark, data_dir, "staff")
     return df.select(*[val.render_strict(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def round_timestamps(spark, data_dir):
+    """``salary_history`` with its timestamps rounded to whole seconds, halves down."""
     return val.round_timestamps(read(spark, data_dir, "salary_history"), "down")
 
 
 def parse_stored_value(spark, data_dir):
+    """Each stored value text of the latest ``staff`` run read back by its column's type."""
     return checks.parse_stored_values(spark, "staff", read(spark, data_dir, "staff"), docs(spark, data_dir))
 
 
 def match_null(spark, data_dir):
+    """NULL rows per ``staff`` column: what a stored ``null`` selects."""
     return profile.null_counts(read(spark, data_dir, "staff"))
 
 
@@ -263,18 +300,22 @@ def _matches(spark, data_dir, column):
 
 
 def match_datetime(spark, data_dir):
+    """Rows each stored ``updated_at`` text selects, compared as timestamps."""
     return _matches(spark, data_dir, "updated_at")
 
 
 def match_float(spark, data_dir):
+    """Rows each stored ``rating`` text selects, compared in single precision."""
     return _matches(spark, data_dir, "rating")
 
 
 def match_bit(spark, data_dir):
+    """Rows each stored ``is_active`` text selects, compared as booleans."""
     return _matches(spark, data_dir, "is_active")
 
 
 def match_exact(spark, data_dir):
+    """Rows each stored ``dept_no`` text selects, byte for byte."""
     return _matches(spark, data_dir, "dept_no")
 
 
@@ -284,52 +325,63 @@ def match_exact(spark, data_dir):
 
 
 def catalog_tables(spark, data_dir):
+    """Tables of the source schema from the catalog, views included."""
     return ep.catalog_tables(catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
 def catalog_columns(spark, data_dir):
+    """Columns of the source schema's tables with position and database type."""
     return ep.catalog_columns(read(spark, data_dir, "schema_columns"), SOURCE_SCHEMA)
 
 
 def scan_table(spark, data_dir):
+    """All of ``salary_history``, spread over the session's parallelism."""
     return ep.scan_table(spark, source(data_dir), "salary_history", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def scan_table_partitioned(spark, data_dir):
+    """``salary_history`` read as eight ranges of ``approved_by``, NULLs included."""
     return ep.scan_table_partitioned(spark, source(data_dir), "salary_history", "approved_by", 8)
 
 
 def table_row_counts(spark, data_dir):
+    """Exact row count of each source table."""
     return ep.table_row_counts(spark, source(data_dir), source_tables(spark, data_dir))
 
 
 def copy_table(spark, data_dir):
+    """``staff`` copied to a new target folder and read back."""
     dst = ep.Endpoint(work_dir(spark, "target"), "parquet", "{table}")
     return ep.copy_table(spark, read(spark, data_dir, "staff"), source(data_dir), dst, "staff")
 
 
 def copy_manifest(spark, data_dir):
+    """The manifest of the source schema written to a new target folder and read back."""
     dst = ep.Endpoint(work_dir(spark, "target"), "parquet", "{table}")
     return ep.copy_manifest(spark, catalog(spark, data_dir), SOURCE_SCHEMA, dst)
 
 
 def copy_schema_with_manifest(spark, data_dir):
+    """Every source table copied to a new target, then the manifest."""
     dst = ep.Endpoint(work_dir(spark, "target"), "parquet", "{table}")
     return migrate.copy_schema_with_manifest(spark, source(data_dir), dst, catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
 def migrate_schema(spark, data_dir):
+    """Copy and profile every source table into a new target and store, then the manifest."""
     out = work_dir(spark, "migration")
     dst = ep.Endpoint(f"{out}/target", "parquet", "{table}")
     return migrate.migrate_schema(spark, source(data_dir), dst, f"{out}/store", catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
 def profile_schema_to_store(spark, data_dir):
+    """Histograms of every source column appended to a new store as one run."""
     store = work_dir(spark, "store")
     return migrate.profile_schema_to_store(spark, source(data_dir), store, catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
 def run_all_phases(spark, data_dir):
+    """Migrate into a new target and store, then verify both; one row per phase."""
     out = work_dir(spark, "phases")
     dst = ep.Endpoint(f"{out}/target", "parquet", "{table}")
     return phases.run_all_phases(
@@ -343,18 +395,22 @@ def run_all_phases(spark, data_dir):
 
 
 def verify_copy(spark, data_dir):
+    """Differences between each source table and its copy; timestamps rounded half down."""
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "strict", "down")
 
 
 def verify_copy_half_up(spark, data_dir):
+    """As the copy check, for targets that rounded exact half seconds up."""
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "strict", "up")
 
 
 def verify_copy_unrounded(spark, data_dir):
+    """As the copy check, comparing timestamps to the microsecond."""
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "strict", "none")
 
 
 def verify_copy_compat(spark, data_dir):
+    """The original copy check: positional window, text payload, 64-bit hash."""
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "compat", "down")
 
 
@@ -369,39 +425,48 @@ def histogram_drift(spark, data_dir):
 
 
 def check_copy_schema(spark, data_dir):
+    """Source tables whose copy is missing or differs in column names or types."""
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
 
 
 def _histogram_findings(spark, data_dir, run="latest", mode="strict"):
+    """Findings of the histogram check for one run choice and mode."""
     return verify.verify_histograms(spark, source(data_dir), docs(spark, data_dir), source_tables(spark, data_dir), run, mode)
 
 
 def verify_histograms(spark, data_dir):
+    """Wrong counts, wrong totals and missing documents of each table's latest run."""
     return _histogram_findings(spark, data_dir)
 
 
 def verify_histograms_first_run(spark, data_dir):
+    """The histogram check against each table's earliest run."""
     return _histogram_findings(spark, data_dir, run="first")
 
 
 def verify_histograms_compat(spark, data_dir):
+    """The original histogram check: earliest document per column, entries one by one."""
     return _histogram_findings(spark, data_dir, mode="compat")
 
 
 def value_recount(spark, data_dir):
+    """Each stored value of ``staff`` and ``departments`` beside a recount of the current rows."""
     tables = frames(spark, data_dir, ["staff", "departments"])
     return checks.value_recount(spark, tables, docs(spark, data_dir))
 
 
 def check_histogram_counts(spark, data_dir):
+    """Stored values whose count differs from a recount."""
     return checks.check_histogram_counts(spark, frames(spark, data_dir), docs(spark, data_dir))
 
 
 def check_histogram_totals(spark, data_dir):
+    """Documented columns whose stored counts do not add up to the row count."""
     return checks.check_histogram_totals(spark, frames(spark, data_dir), docs(spark, data_dir))
 
 
 def check_histogram_missing(spark, data_dir):
+    """Source columns without a document in their table's latest run."""
     return checks.check_histogram_missing(spark, frames(spark, data_dir), docs(spark, data_dir))
 
 
@@ -411,17 +476,21 @@ def check_histogram_missing(spark, data_dir):
 
 
 def column_profile_summary(spark, data_dir):
+    """Rows, NULLs, distinct values and the most frequent value of every source column."""
     return profile.column_profile_summary(spark, frames(spark, data_dir))
 
 
 def approx_column_sizes(spark, data_dir):
+    """Cheap estimates of distinct values and text size per column, to plan chunking."""
     return profile.approx_column_sizes(frames(spark, data_dir, ["staff", "salary_history"]))
 
 
 def half_second_timestamps(spark, data_dir):
+    """Timestamps on an exact half second, which round differently in copies."""
     return profile.half_second_timestamps(frames(spark, data_dir))
 
 
 def null_text_collisions(spark, data_dir):
+    """String columns where NULL and the text null would merge in the original format."""
     return profile.null_text_collisions(frames(spark, data_dir))
 
