@@ -69,6 +69,30 @@ def _run_documents(docs: DataFrame, tables, run: str) -> DataFrame:
     return distinct_documents(select_runs(docs, run))
 
 
+def documented_frames(docs: DataFrame, tables: dict, run: str | None = "latest") -> dict:
+    """The source tables narrowed to the columns that have a document in the chosen
+    run (in any run when ``run`` is None); tables without any are left out.  Recounting other columns could match
+    nothing, so their histograms are never computed.  Only column names reach the
+    driver."""
+    docs = docs.where(F.col("collection").isin(list(tables)))
+    if run is not None:
+        docs = select_runs(docs, run)
+    names = (
+        docs.select("collection", "columnName")
+        .distinct()
+        .collect()
+    )
+    keep: dict = {}
+    for r in names:
+        keep.setdefault(r.collection, set()).add(r.columnName)
+    out = {}
+    for t, df in tables.items():
+        cols = [c for c in df.columns if c in keep.get(t, ())]
+        if cols:
+            out[t] = df.select(*cols)
+    return out
+
+
 def stored_values(docs: DataFrame, tables, run: str = "latest") -> DataFrame:
     """Per table, column and stored value text of the chosen run: the summed count
     (NULL when any summed count is not an integer) and whether it is the NULL marker."""
@@ -101,7 +125,7 @@ def value_recount(spark: SparkSession, tables: dict, docs: DataFrame, run: str =
     ``source_count``, the current rows it stands for (0 when none match or the text
     does not parse)."""
     stored = _with_keys(spark, stored_values(docs, list(tables), run), tables)
-    src = source_keys(spark, tables)
+    src = source_keys(spark, documented_frames(docs, tables, run) or tables)
     joined = stored.join(src.withColumnRenamed("count", "source_count"), ["table_name", "column_name", "key"], "left")
     return joined.select(
         "table_name",
@@ -132,7 +156,7 @@ def histogram_drift(spark: SparkSession, tables: dict, docs: DataFrame, run: str
         .select(F.col("collection").alias("table_name"), F.col("columnName").alias("column_name"))
         .distinct()
     )
-    hist = schema_histograms(spark, tables, "strict")
+    hist = schema_histograms(spark, documented_frames(docs, tables, run) or tables, "strict")
     # documented has one row per stored column: bounded by the schema.
     current = hist.join(F.broadcast(documented), ["table_name", "column_name"], "left_semi").select(
         "table_name", "column_name", strict_key_of_text(F.col("value")).alias("key"),
@@ -253,7 +277,7 @@ def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: Da
     keyed = entries.select(
         F.col("collection").alias("table_name"), "column_name", "value", F.col("count").alias("stored_count"), key.alias("key")
     )
-    src = source_keys(spark, tables).withColumnRenamed("count", "source_count")
+    src = source_keys(spark, documented_frames(docs, tables, None) or tables).withColumnRenamed("count", "source_count")
     counts = (
         keyed.join(src, ["table_name", "column_name", "key"], "left")
         .select(
