@@ -134,6 +134,52 @@ def refuse_manifest_clash(tables) -> None:
 # ---------------------------------------------------------------------------
 
 
+CATALOG_SCHEMA = "table_schema string, table_name string, table_type string"
+# Table catalog query of databases that offer the standard information schema.
+INFORMATION_SCHEMA_TABLES = "select table_schema, table_name, table_type from information_schema.tables"
+
+
+def discover_catalog(spark: SparkSession, endpoint: Endpoint, schema: str) -> DataFrame:
+    """The endpoint's table catalog as ``(table_schema, table_name, table_type)``.
+
+    JDBC endpoints ask the database (option ``catalogQuery`` overrides the
+    standard information-schema query, e.g. for databases that list tables
+    elsewhere); catalog endpoints list the database's tables; file endpoints list
+    the folder and keep the names that fit the endpoint's pattern.  Only names
+    are read, never table data.
+    """
+    if endpoint.format == "jdbc":
+        query = dict(endpoint.options).get("catalogQuery", INFORMATION_SCHEMA_TABLES)
+        opts = {k: v for k, v in endpoint.options if k != "catalogQuery"}
+        return (
+            spark.read.format("jdbc").options(**opts)
+            .option("url", opts.get("url", endpoint.root))
+            .option("query", query)
+            .load()
+            .select(*[F.col(c).cast("string").alias(c) for c in ("table_schema", "table_name", "table_type")])
+        )
+    if endpoint.format == "catalog":
+        rows = [
+            (schema, t.name, "VIEW" if t.tableType == "VIEW" or t.isTemporary else "BASE TABLE")
+            for t in spark.catalog.listTables(endpoint.root)
+        ]
+        return spark.createDataFrame(rows, CATALOG_SCHEMA)
+    prefix, _, suffix = endpoint.pattern.partition("{table}")
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(endpoint.root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")) or not (name.startswith(prefix) and name.endswith(suffix)):
+                continue
+            table = name[len(prefix): len(name) - len(suffix) if suffix else None]
+            if table:
+                names.append((schema, table, "BASE TABLE"))
+    return spark.createDataFrame(sorted(names), CATALOG_SCHEMA)
+
+
 def catalog_tables(catalog: DataFrame, schema: str, tables=None) -> DataFrame:
     """Tables of one schema from a table catalog, views included.
 

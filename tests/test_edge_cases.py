@@ -299,3 +299,16 @@ def test_precheck_gives_the_same_findings(spark, scratch):
     plain = sorted(map(tuple, verify.verify_copy(spark, src, dst, ["same", "drift"]).collect()), key=repr)
     fast = sorted(map(tuple, verify.verify_copy(spark, src, dst, ["same", "drift"], precheck=True).collect()), key=repr)
     assert plain == fast and len(plain) == 2
+
+
+def test_discover_catalog_of_a_folder_and_a_catalog(spark, scratch):
+    folder = ep.Endpoint(scratch, "parquet", "{table}.parquet")
+    for t in ("alpha", "beta"):
+        spark.createDataFrame([(1,)], "a int").write.parquet(folder.location(t))
+    spark.createDataFrame([(1,)], "a int").write.parquet(f"{scratch}/not_a_table.csv")
+    got = sorted((r.table_schema, r.table_name) for r in ep.discover_catalog(spark, folder, "hr").collect())
+    assert got == [("hr", "alpha"), ("hr", "beta")]
+    assert ep.table_names(ep.discover_catalog(spark, folder, "hr"), "hr") == ["alpha", "beta"]
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("gamma_view")
+    names = {r.table_name for r in ep.discover_catalog(spark, ep.Endpoint("default", "catalog"), "default").collect()}
+    assert "gamma_view" in names
