@@ -175,7 +175,7 @@ def histogram_bad_entries(spark, data_dir):
         docs(spark, data_dir),
         read(spark, data_dir, "schema_columns"),
         SOURCE_SCHEMA,
-        quarantine=f"{out}/problems",
+        quarantine=f"{out}/quarantine",
         clean=f"{out}/clean",
     )
 

@@ -355,8 +355,9 @@ def histogram_bad_entries(
     documents: ``bad_count`` (not a positive base-10 integer) and ``bad_value``
     (neither ``null`` nor parsable by the column's database type).
 
-    With ``quarantine`` the problems are written there; with ``clean`` the
-    documents without any problem are written there unchanged.
+    With ``quarantine`` the problems are written to ``<quarantine>/problems`` and
+    the flagged documents, unchanged, to ``<quarantine>/documents``; with
+    ``clean`` the documents without any problem are written there unchanged.
     """
     from pyspark.sql import Window
 
@@ -422,8 +423,10 @@ def histogram_bad_entries(
     )
     problems = doc_problems.unionByName(entry_problems)
     if quarantine is not None:
-        problems.write.mode("overwrite").parquet(quarantine)
-        problems = spark.read.parquet(quarantine)
+        problems.write.mode("overwrite").parquet(f"{quarantine}/problems")
+        problems = spark.read.parquet(f"{quarantine}/problems")
+        flagged = problems.select("oid").distinct()
+        docs.join(flagged, "oid", "left_semi").write.mode("overwrite").parquet(f"{quarantine}/documents")
     if clean is not None:
         bad_oids = problems.select("oid").distinct()
         docs.join(bad_oids, "oid", "left_anti").select(*DOCUMENT_COLUMNS, "text_format").write.mode(

@@ -109,7 +109,9 @@ def test_bad_entries_match_a_plain_scan(spark, data_root, folder, scratch):
     ).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     clean = spark.read.parquet(f"{scratch}/c")
-    assert clean.count() + len({e[0] for e in expected}) == len(docs)
+    flagged = spark.read.parquet(f"{scratch}/q/documents")
+    assert clean.count() + flagged.count() == len(docs)
+    assert {r.oid for r in flagged.collect()} == {e[0] for e in expected}
 
 
 def test_partitioned_scan_keeps_nulls_and_outliers(spark):
