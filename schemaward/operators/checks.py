@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from schemaward.functions.values import (
     canonical_key,

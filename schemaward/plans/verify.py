@@ -9,13 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemaward.operators.checks import (
-    FINDING_SCHEMA as HISTOGRAM_FINDING_SCHEMA,
-)
-from schemaward.operators.checks import (
-    verify_histogram_findings,
-    verify_histogram_findings_compat,
-)
+from schemaward.operators.checks import verify_histogram_findings, verify_histogram_findings_compat
 from schemaward.operators.diff import FINDING_SCHEMA as COPY_FINDING_SCHEMA
 from schemaward.operators.diff import equal_by_checksum, row_findings, side_counts
 from schemaward.sources.endpoints import Endpoint
@@ -164,23 +158,3 @@ def verify_histograms(
     if mode == "compat":
         return verify_histogram_findings_compat(spark, frames, docs)
     return verify_histogram_findings(spark, frames, docs, run)
-
-
-__all__ = [
-    "COPY_FINDING_SCHEMA",
-    "HISTOGRAM_FINDING_SCHEMA",
-    "VerificationFailed",
-    "check_copy_schema",
-    "raise_if_findings",
-    "schema_differences",
-    "verify_copy",
-    "verify_histograms",
-]
-
-
-def findings_or_raise(findings: DataFrame, fail: bool, what: str) -> DataFrame:
-    """Return ``findings``; with ``fail`` first raise when there are any."""
-    if fail:
-        raise_if_findings(findings, what)
-    return findings
-
