@@ -20,6 +20,7 @@ partition, so earlier runs stay untouched and a rerun never leaves duplicates.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,19 +44,38 @@ STORE_SCHEMA = T.StructType(
 )
 
 DOCUMENT_COLUMNS = ["oid", "collection", "run_id", "chunk", "written_at", "columnName", "entryHistograms"]
+STORE_FORMATS = ("parquet", "json", "orc")
 
 
-def scan_store(spark: SparkSession, store: str) -> DataFrame:
+@dataclass(frozen=True)
+class StoreLocation:
+    """Where the documents live and in which file format.  A plain path string
+    means a Parquet store."""
+
+    path: str
+    format: str = "parquet"
+
+    def __post_init__(self):
+        if self.format not in STORE_FORMATS:
+            raise ValueError(f"unknown store format {self.format!r}")
+
+
+def _location(store) -> StoreLocation:
+    return store if isinstance(store, StoreLocation) else StoreLocation(str(store))
+
+
+def scan_store(spark: SparkSession, store) -> DataFrame:
     """Every document in the store; an empty DataFrame when nothing was written yet."""
     from schemaward.sources.endpoints import path_exists
 
-    if not path_exists(spark, store):
+    loc = _location(store)
+    if not path_exists(spark, loc.path):
         return spark.createDataFrame([], STORE_SCHEMA)
-    df = spark.read.schema(STORE_SCHEMA).parquet(store)
+    df = spark.read.schema(STORE_SCHEMA).format(loc.format).load(loc.path)
     return df.select(*[f.name for f in STORE_SCHEMA.fields])
 
 
-def histogram_store_scan(spark: SparkSession, store: str, collection: str) -> DataFrame:
+def histogram_store_scan(spark: SparkSession, store, collection: str) -> DataFrame:
     """All stored documents of one table's collection, as stored, repeats kept.
 
     The filter on ``collection`` prunes partitions of a partitioned store and is
@@ -100,7 +120,7 @@ def select_runs(docs: DataFrame, run: str = "latest") -> DataFrame:
     return docs.where(F.col("run_id") == F.lit(run))
 
 
-def histogram_lookup(spark: SparkSession, store: str, collection: str, column: str, run: str = "latest") -> DataFrame:
+def histogram_lookup(spark: SparkSession, store, collection: str, column: str, run: str = "latest") -> DataFrame:
     """Every document of one column in its table's chosen run, all chunks and repeats."""
     docs = histogram_store_scan(spark, store, collection)
     return select_runs(docs, run).where(F.col("columnName") == F.lit(column))
@@ -137,7 +157,7 @@ def histogram_entries(docs: DataFrame) -> DataFrame:
     )
 
 
-def new_run_id(spark: SparkSession, store: str) -> str:
+def new_run_id(spark: SparkSession, store) -> str:
     """A run id that sorts by time and after every run already in the store."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     latest = scan_store(spark, store).agg(F.max("run_id")).first()[0]
@@ -169,14 +189,16 @@ def store_documents(documents: DataFrame, run_id: str, written_at: _dt.datetime
     )
 
 
-def write_documents(docs: DataFrame, store: str) -> None:
+def write_documents(docs: DataFrame, store) -> None:
     """Write store documents, replacing only the (collection, run_id) partitions
     they belong to."""
+    loc = _location(store)
     (
         docs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("collection", "run_id")
-        .parquet(store)
+        .format(loc.format)
+        .save(loc.path)
     )
 
 

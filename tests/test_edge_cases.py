@@ -312,3 +312,15 @@ def test_discover_catalog_of_a_folder_and_a_catalog(spark, scratch):
     spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("gamma_view")
     names = {r.table_name for r in ep.discover_catalog(spark, ep.Endpoint("default", "catalog"), "default").collect()}
     assert "gamma_view" in names
+
+
+def test_json_store_round_trip(spark, scratch):
+    src = ep.Endpoint(f"{scratch}/src", "parquet", "{table}")
+    dst = ep.Endpoint(f"{scratch}/dst", "parquet", "{table}")
+    store = st.StoreLocation(f"{scratch}/store", "json")
+    frame(spark, [row(i, s=None if i % 2 else f"s{i}") for i in range(6)]).write.parquet(src.location("t"))
+    catalog = spark.createDataFrame([("hr", "t", "BASE TABLE")], "table_schema string, table_name string, table_type string")
+    migrate.migrate_schema(spark, src, dst, store, catalog, "hr")
+    docs = st.scan_store(spark, store)
+    assert docs.count() == 11
+    assert verify.verify_histograms(spark, src, docs, ["t"]).count() == 0
