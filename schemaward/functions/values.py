@@ -78,6 +78,11 @@ def render(c: Column | str, dtype: T.DataType, mode: str = "strict") -> Column:
     raise ValueError(f"unknown text mode {mode!r}")
 
 
+def render_values(df, mode: str = "strict"):
+    """Every column of ``df`` as text in the given form, one output row per row."""
+    return df.select(*[render(F.col(f.name), f.dataType, mode).alias(f.name) for f in df.schema.fields])
+
+
 # ---------------------------------------------------------------------------
 # Timestamp rounding
 # ---------------------------------------------------------------------------

@@ -273,8 +273,7 @@ def compare_row_counts(spark, data_dir):
 
 def render_values(spark, data_dir):
     """Every ``staff`` value in its strict text form."""
-    df = read(spark, data_dir, "staff")
-    return df.select(*[val.render_strict(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    return val.render_values(read(spark, data_dir, "staff"), "strict")
 
 
 def round_timestamps(spark, data_dir):
