@@ -5,7 +5,7 @@
 and ``("a","bc")`` differ and NULL differs from the text ``null``.  The
 fingerprint is the SHA-256 digest of the UTF-8 payload.
 
-``compat`` mode reproduces the original check: columns 2 to n-1 by position,
+``compat`` mode reproduces the legacy check: columns 2 to n-1 by position,
 joined without separator in Java's text forms, hashed with a 64-bit polynomial
 (base 131 over UTF-16 code units).  It is weak by design (see the README).
 """

@@ -9,7 +9,7 @@ Two text forms exist:
 * **strict** - the form used for new histograms and row fingerprints.  It is
   injective on typed values: two values get the same text exactly when Spark
   groups them together (``0.0`` and ``-0.0`` share a text, as do all NaNs).
-* **compat** - the form the original profiler printed: NULL as the text ``null``
+* **compat** - the form the legacy profiler printed: NULL as the text ``null``
   and timestamps always with a fraction (``.0`` for whole seconds).
 """
 
@@ -60,7 +60,7 @@ def render_strict(c: Column | str, dtype: T.DataType) -> Column:
 
 
 def render_compat(c: Column | str, dtype: T.DataType) -> Column:
-    """Text form of the original profiler: NULL as ``null``, timestamps with a fraction."""
+    """Text form of the legacy profiler: NULL as ``null``, timestamps with a fraction."""
     c = _col(c)
     if isinstance(dtype, TIMESTAMP_TYPES):
         text = c.cast("string")
@@ -252,7 +252,7 @@ def match_exact(c: Column | str, text: str) -> Column:
 
 
 def match_value(c: Column | str, text: str, dtype: T.DataType) -> Column:
-    """Dispatch on the column type, as the original per-value check did."""
+    """Dispatch on the column type, as a per-value check of the legacy store does."""
     if text == NULL_TEXT:
         return match_null(c)
     if isinstance(dtype, TIMESTAMP_TYPES):

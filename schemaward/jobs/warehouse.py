@@ -92,7 +92,7 @@ def table_histograms(spark, data_dir):
 
 
 def table_histograms_compat(spark, data_dir):
-    """Every column of ``staff`` in the original profiler's text forms."""
+    """Every column of ``staff`` in the legacy profiler's text forms."""
     return histograms.table_histograms(read(spark, data_dir, "staff"), "compat")
 
 
@@ -107,7 +107,7 @@ def histogram_documents(spark, data_dir):
 
 
 def histogram_documents_compat(spark, data_dir):
-    """``staff`` documents in the original store format; fails if one is too large to store."""
+    """``staff`` documents in the legacy store format; fails if one is too large to store."""
     return histograms.histogram_documents_compat(read(spark, data_dir, "staff"))
 
 
@@ -196,7 +196,7 @@ def row_fingerprint(spark, data_dir):
 
 
 def row_fingerprint_compat(spark, data_dir):
-    """The original 64-bit polynomial fingerprint of every ``staff`` row."""
+    """The legacy 64-bit polynomial fingerprint of every ``staff`` row."""
     return fpr.row_fingerprint(read(spark, data_dir, "staff"), "compat")
 
 
@@ -206,7 +206,7 @@ def fingerprint_index(spark, data_dir):
 
 
 def comparison_projection(spark, data_dir):
-    """``staff`` rows split into row id and the original positional comparison window."""
+    """``staff`` rows split into row id and the legacy positional comparison window."""
     return fpr.comparison_projection(read(spark, data_dir, "staff"), "compat")
 
 
@@ -409,7 +409,7 @@ def verify_copy_unrounded(spark, data_dir):
 
 
 def verify_copy_compat(spark, data_dir):
-    """The original copy check: positional window, text payload, 64-bit hash."""
+    """The legacy copy check: positional window, text payload, 64-bit hash."""
     return verify.verify_copy(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir), "compat", "down")
 
 
@@ -444,7 +444,7 @@ def verify_histograms_first_run(spark, data_dir):
 
 
 def verify_histograms_compat(spark, data_dir):
-    """The original histogram check: earliest document per column, entries one by one."""
+    """The legacy histogram check: earliest document per column, entries one by one."""
     return _histogram_findings(spark, data_dir, mode="compat")
 
 
@@ -490,6 +490,6 @@ def half_second_timestamps(spark, data_dir):
 
 
 def null_text_collisions(spark, data_dir):
-    """String columns where NULL and the text null would merge in the original format."""
+    """String columns where NULL and the text null would merge in the legacy store format."""
     return profile.null_text_collisions(frames(spark, data_dir))
 

@@ -1,6 +1,6 @@
 """Checks of stored histograms against the current source tables.
 
-The original check sent one count query per stored value.  Here every stored
+A per-value check would send one count query per stored value.  Here every stored
 value text is parsed by its column's type into a canonical key (``N`` for the
 NULL marker, ``V`` + strict text for a value, NULL when it does not parse) and
 joined with the source's own histogram keyed the same way.  One scan of each
@@ -255,7 +255,7 @@ def verify_histogram_findings(spark: SparkSession, tables: dict, docs: DataFrame
 
 
 def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: DataFrame) -> DataFrame:
-    """The original check: per column the earliest written document across all runs
+    """The legacy check: per column the earliest written document across all runs
     and chunks; each entry recounted on its own, ``null`` selecting the NULL rows;
     the document's total against the row count; columns without documents."""
     names = list(tables)

@@ -76,7 +76,7 @@ def table_histograms(df: DataFrame, mode: str = "strict", columns=None, plan: st
     """``(column_name, value, count)`` for every column of ``df``.
 
     ``mode`` chooses the text form of ``value`` (``strict``: NULL stays null;
-    ``compat``: the original profiler's forms).  ``plan`` is ``union``,
+    ``compat``: the legacy profiler's forms).  ``plan`` is ``union``,
     ``unpivot`` or ``auto`` (unpivot above ``WIDE_TABLE_COLUMNS`` columns).
     """
     cols = list(columns) if columns is not None else df.columns
@@ -199,7 +199,7 @@ class DocumentTooLarge(ValueError):
 
 
 def histogram_documents_compat(df: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """Documents in the original store format: value and count as text, NULL as
+    """Documents in the legacy store format: value and count as text, NULL as
     ``null``, one per column.  Raises :class:`DocumentTooLarge` when a column's
     document would not fit in ``max_bytes``; it is never truncated."""
     hist = table_histograms(df, "compat")

@@ -59,7 +59,7 @@ def half_second_timestamps(tables: dict) -> DataFrame:
 def null_text_collisions(tables: dict) -> DataFrame:
     """Per string column: NULLs and values that are exactly the text ``null``.
 
-    Where both are above 0 the original text form merges two groups."""
+    Where both are above 0 the legacy text form merges two groups."""
     parts = []
     for name, df in tables.items():
         strs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

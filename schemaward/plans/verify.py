@@ -69,7 +69,7 @@ def verify_copy(
     """Compare each source table with its copy as multisets of rows.
 
     ``mode`` is ``strict`` (all columns by name, length-prefixed payload, SHA-256)
-    or ``compat`` (the original positional window, payload and 64-bit hash).
+    or ``compat`` (the legacy positional window, payload and 64-bit hash).
     ``tie`` rounds timestamps to seconds with exact halves ``down`` or ``up``, or
     ``none`` keeps the microseconds.  A missing copy is a ``missing_table`` finding,
     a copy with other column names or types a ``schema_mismatch``; tables present

@@ -1,6 +1,6 @@
 """The histogram store: one document per column, chunk and profiling run.
 
-Documents keep the layout of the original store so old and new runs can be read
+Documents keep the legacy store layout so old and new runs can be read
 together::
 
     oid string, collection string, run_id string, chunk int, written_at timestamp_ntz,
@@ -9,7 +9,7 @@ together::
 
 ``collection`` is the profiled table and ``run_id`` a text that sorts by time.
 ``text_format`` is ``strict`` for documents this library writes (NULL stored as a
-real null) and missing for documents of the original format (NULL stored as the
+real null) and missing for documents of the legacy format (NULL stored as the
 text ``null``).
 
 New runs are written partitioned by ``collection`` and ``run_id`` with dynamic
@@ -218,7 +218,7 @@ def runs_in_store(docs: DataFrame) -> DataFrame:
 
 def earliest_documents(docs: DataFrame) -> DataFrame:
     """Per collection and column, the earliest written document across all runs and
-    chunks (ties broken by oid) - the document the original check read."""
+    chunks (ties broken by oid) - the document the legacy check read."""
     w = Window.partitionBy("collection", "columnName").orderBy("written_at", "oid")
     keys = docs.select("collection", "columnName", "written_at", "oid")
     first = keys.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select("oid")

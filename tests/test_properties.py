@@ -214,7 +214,7 @@ def test_drift_agrees_with_recount_and_totals(spark, data_root, folder):
              for r in recount if r.stored_count != r.source_count}
     listed = {}
     for r in drift:
-        # A stored 'null' (NULL in the original format) and a current text 'null'
+        # A stored 'null' (NULL in the legacy format) and a current text 'null'
         # can both be listed under the text null.
         listed.setdefault((r.table_name, r.column_name, r.value), []).append((r.stored_count, r.current_count))
     for k, v in moved.items():
