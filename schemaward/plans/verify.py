@@ -154,7 +154,7 @@ def verify_histograms(
     counts identical documents once and sums a value's counts over chunks.
     ``compat`` checks the earliest written document per column, entry by entry.
     """
-    frames = {t: src.read(spark, t) for t in tables}
+    frames = {t: src.read_columnar(spark, t) for t in tables}
     if mode == "compat":
         return verify_histogram_findings_compat(spark, frames, docs)
     return verify_histogram_findings(spark, frames, docs, run)

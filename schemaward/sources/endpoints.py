@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+# Formats whose scans read only the columns a plan needs.
+COLUMNAR_FORMATS = ("parquet", "orc", "catalog")
 MANIFEST_TABLE = "copiedTables"
 
 
@@ -74,6 +76,23 @@ class Endpoint:
             return r.load()
         return spark.table(self.location(table))
 
+    def read_columnar(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table from a columnar source, for plans that scan it once per column.
+
+        Columnar endpoints are read directly.  Other tables (JDBC, CSV, JSON) are
+        read once and staged as Parquet in a new folder under the session's
+        checkpoint directory, so every later scan reads only its columns and a lost
+        executor re-reads the staged copy, not the source."""
+        if self.format in COLUMNAR_FORMATS:
+            return self.read(spark, table)
+        import uuid
+
+        from schemaward.session import checkpoint_root
+
+        staged = f"{checkpoint_root(spark).rstrip('/')}/staged-{uuid.uuid4().hex[:12]}/{table}"
+        self.read(spark, table).write.parquet(staged)
+        return spark.read.parquet(staged)
+
     def exists(self, spark: SparkSession, table: str) -> bool:
         if self.format in FILE_FORMATS:
             return path_exists(spark, self.location(table))

@@ -324,3 +324,20 @@ def test_json_store_round_trip(spark, scratch):
     docs = st.scan_store(spark, store)
     assert docs.count() == 11
     assert verify.verify_histograms(spark, src, docs, ["t"]).count() == 0
+
+
+def test_row_oriented_source_is_staged_for_profiling(spark, scratch):
+    src = ep.Endpoint(f"{scratch}/src", "json", "{table}")
+    rows = [(1, "a", None), (2, "b", 2.5), (3, None, 2.5)]
+    spark.createDataFrame(rows, "id long, s string, d double").write.json(src.location("t"))
+    staged = src.read_columnar(spark, "t")
+    assert "staged-" in staged.inputFiles()[0]
+    docs = spark.createDataFrame(
+        [(f"o{c}", "t", "r1", 0, dt.datetime(2026, 1, 1), c, e, "strict") for c, e in [
+            ("id", [{"value": "1", "count": "1"}, {"value": "2", "count": "1"}, {"value": "3", "count": "1"}]),
+            ("s", [{"value": "a", "count": "1"}, {"value": "b", "count": "1"}, {"value": None, "count": "1"}]),
+            ("d", [{"value": "2.5", "count": "2"}, {"value": None, "count": "1"}]),
+        ]],
+        st.STORE_SCHEMA,
+    )
+    assert verify.verify_histograms(spark, src, docs, ["t"]).count() == 0
