@@ -237,3 +237,35 @@ def test_wide_table_plan_equals_per_column_plan(spark, data_root, folder, mode):
     union = histograms.table_histograms(staff, mode, plan="union").collect()
     unpivot = histograms.table_histograms(staff, mode, plan="unpivot").collect()
     assert Counter(map(tuple, union)) == Counter(map(tuple, unpivot))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_legacy_copy_check_matches_a_plain_diff(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    expected = []
+    for table in ("salary_history", "staff"):
+        src = warehouse.read(spark, path, table)
+        dst = warehouse.copies(path).read(spark, table)
+
+        def counted(df):
+            first = df.columns[0]
+            ids = [r[0] for r in df.select(first).collect()]
+            payloads = [r.payload for r in fpr.row_serialize(df, "compat").collect()]
+            n, top = Counter(), {}
+            for i, p in zip(ids, payloads):
+                h = java_poly_hash(p)
+                n[h] += 1
+                if i is not None and (h not in top or i > top[h]):
+                    top[h] = i
+            return n, top
+
+        ns, ts = counted(src)
+        nt, tt = counted(dst)
+        for h in set(ns) | set(nt):
+            if ns[h] > nt[h]:
+                expected.append((table, "source_only", str(ts.get(h)) if h in ts else None, ns[h] - nt[h]))
+            elif nt[h] > ns[h]:
+                expected.append((table, "target_only", str(tt.get(h)) if h in tt else None, nt[h] - ns[h]))
+    expected.append(("departments", "missing_table", None, None))
+    got = warehouse.verify_copy_compat(spark, path).collect()
+    assert Counter(map(tuple, got)) == Counter(expected)
