@@ -153,11 +153,12 @@ def approx_column_sizes(tables: dict, rsd: float = 0.01) -> DataFrame:
     """Per column: exact rows, approximate distinct non-NULL values and approximate
     total UTF-8 size of the distinct values' strict text.
 
-    No exact distinct aggregate is run.  Values are bucketed by text length
-    (exact below 64 bytes, within 4% above) and HyperLogLog counts the distinct
-    values of each bucket; size = sum over buckets of distinct values times the
-    bucket's mean length.  The aggregates are partial on the map side and emit one
-    small row per column and length bucket.
+    No exact distinct aggregate is run.  Cells are bucketed by text length (exact
+    up to 64 bytes, within 4% above) and one aggregate per (column, bucket) counts
+    cells, estimates distinct values with HyperLogLog and averages the length.
+    A value has one length, so buckets hold disjoint values: a column's distinct
+    count is the sum over its buckets and its size the sum of distinct values
+    times mean length.  One scan, one shuffle of a few rows per column and bucket.
     """
     parts = []
     for name, df in tables.items():
@@ -177,25 +178,23 @@ def approx_column_sizes(tables: dict, rsd: float = 0.01) -> DataFrame:
                     ]
                 )
             ).alias("cell")
-        ).select("cell.column_name", "cell.text")
-        # Every row gives one cell per column, NULL or not, so the cell count of a
-        # column is the table's row count.
-        per_column = cells.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", rsd).alias("approx_distinct")
+        ).select("cell.column_name", "cell.text", F.octet_length("cell.text").alias("len"))
+        # NULL cells get bucket -1: they count as rows, not as values.
+        bucket = F.when(F.col("text").isNull(), F.lit(-1).cast("long")).otherwise(_length_bucket(F.col("len")))
+        per_bucket = cells.groupBy("column_name", bucket.alias("bucket")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.approx_count_distinct("text", rsd).alias("d"),
+            F.avg("len").alias("mean_len"),
         )
-        sized = cells.where(F.col("text").isNotNull()).withColumn("len", F.octet_length("text"))
-        per_bucket = sized.groupBy("column_name", _length_bucket(F.col("len")).alias("bucket")).agg(
-            F.approx_count_distinct("text", rsd).alias("d"), F.avg("len").alias("mean_len")
+        per_column = per_bucket.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum("d").alias("approx_distinct"),
+            F.round(F.sum(F.coalesce(F.col("d") * F.col("mean_len"), F.lit(0)))).cast("long").alias("approx_bytes"),
         )
-        bytes_ = per_bucket.groupBy("column_name").agg(
-            F.round(F.sum(F.col("d") * F.col("mean_len"))).cast("long").alias("approx_bytes")
-        )
-        # One row per column of the schema.
+        # One row per column of the schema, so columns of empty tables report 0.
         cols = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
         parts.append(
-            cols.join(per_column, "column_name", "left")
-            .join(bytes_, "column_name", "left")
-            .select(
+            cols.join(per_column, "column_name", "left").select(
                 F.lit(name).alias("table_name"),
                 "column_name",
                 F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
