@@ -30,14 +30,14 @@ def run_all_phases(
 
     A phase fails on an error or on any finding; later phases are then
     ``skipped``.  Returns ``(phase, status, findings, seconds)``; ``findings`` is
-    NULL for skipped phases.  Only finding counts reach the driver.
+    NULL for skipped phases and for a phase that raised (its error is logged).
+    Only finding counts reach the driver.
     """
     names = table_names(catalog, schema, tables)
-    run_id: list[str] = []
+    run_id = new_run_id(spark, store)
 
     def migrate() -> int:
-        run_id.append(new_run_id(spark, store))
-        migrate_schema(spark, src, dst, store, catalog, schema, tables, run_id=run_id[0])
+        migrate_schema(spark, src, dst, store, catalog, schema, tables, run_id=run_id)
         return 0
 
     def check_copy() -> int:
@@ -47,7 +47,8 @@ def run_all_phases(
 
     def check_histograms() -> int:
         docs = scan_store(spark, store)
-        return verify_histograms(spark, src, docs, names, run="latest", mode=mode).count()
+        # The run just written, which is also each table's latest run.
+        return verify_histograms(spark, src, docs, names, run=run_id, mode=mode).count()
 
     rows = []
     failed = False

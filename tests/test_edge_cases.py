@@ -341,3 +341,15 @@ def test_row_oriented_source_is_staged_for_profiling(spark, scratch):
         st.STORE_SCHEMA,
     )
     assert verify.verify_histograms(spark, src, docs, ["t"]).count() == 0
+
+
+def test_failed_phase_skips_the_rest(spark, scratch):
+    from schemaward.plans.phases import run_all_phases
+
+    src = ep.Endpoint(f"{scratch}/src", "parquet", "{table}")
+    spark.createDataFrame([(1, "a")], "id long, s string").write.parquet(src.location("t"))
+    catalog = spark.createDataFrame([("hr", "t", "BASE TABLE")], "table_schema string, table_name string, table_type string")
+    # Copying onto the source itself is refused, so migration fails.
+    rows = {r.phase: (r.status, r.findings) for r in run_all_phases(spark, src, src, f"{scratch}/store", catalog, "hr").collect()}
+    assert rows == {"migrate": ("failed", None), "verify_copy": ("skipped", None), "verify_histograms": ("skipped", None)}
+    assert src.read(spark, "t").count() == 1
