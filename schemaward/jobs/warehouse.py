@@ -334,8 +334,12 @@ def catalog_columns(spark, data_dir):
 
 
 def scan_table(spark, data_dir):
-    """All of ``salary_history``, spread over the session's parallelism."""
-    return ep.scan_table(spark, source(data_dir), "salary_history", min_partitions=spark.sparkContext.defaultParallelism)
+    """All of ``salary_history`` with the types the column catalog declares,
+    spread over the session's parallelism."""
+    declared = ep.declared_schema(read(spark, data_dir, "schema_columns"), SOURCE_SCHEMA, "salary_history")
+    return ep.scan_table(
+        spark, source(data_dir), "salary_history", min_partitions=spark.sparkContext.defaultParallelism, schema=declared
+    )
 
 
 def scan_table_partitioned(spark, data_dir):

@@ -65,12 +65,19 @@ class Endpoint:
             r = r.format("jdbc").option("url", dict(self.options).get("url", self.root))
         return r
 
-    def read(self, spark: SparkSession, table: str, partitioning: dict | None = None) -> DataFrame:
-        """The whole table.  ``partitioning`` passes JDBC range-partition options."""
+    def read(self, spark: SparkSession, table: str, partitioning: dict | None = None, schema=None) -> DataFrame:
+        """The whole table.  ``partitioning`` passes JDBC range-partition options;
+        ``schema`` (a ``StructType``) reads with declared column types instead of
+        the ones the source reports."""
         if self.format in FILE_FORMATS:
-            return self.reader(spark).format(self.format).load(self.location(table))
+            r = self.reader(spark).format(self.format)
+            if schema is not None:
+                r = r.schema(schema)
+            return r.load(self.location(table))
         if self.format == "jdbc":
             r = self.reader(spark).option("dbtable", self.location(table))
+            if schema is not None:
+                r = r.option("customSchema", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields))
             for k, v in (partitioning or {}).items():
                 r = r.option(k, str(v))
             return r.load()
@@ -251,14 +258,37 @@ def columns_frame(spark: SparkSession, schemas: dict) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def scan_table(spark: SparkSession, src: Endpoint, table: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a whole table with its declared schema, every row kept.
+def declared_schema(columns: DataFrame, schema: str, table: str):
+    """The ``StructType`` a table declares in the column catalog, in column order,
+    database types mapped to Spark types.  Only catalog rows reach the driver."""
+    from pyspark.sql import types as T
+
+    from schemaward.functions.values import spark_type_of
+
+    rows = (
+        columns.where((F.col("table_schema") == F.lit(schema)) & (F.col("table_name") == F.lit(table)))
+        .select("column_name", "ordinal_position", "data_type", "column_type", "is_nullable")
+        .distinct()
+        .collect()
+    )
+    fields = [
+        T.StructField(r.column_name, spark_type_of(r.data_type, r.column_type), True)
+        for r in sorted(rows, key=lambda r: r.ordinal_position)
+    ]
+    return T.StructType(fields)
+
+
+def scan_table(
+    spark: SparkSession, src: Endpoint, table: str, min_partitions: int | None = None, schema=None
+) -> DataFrame:
+    """Read a whole table, every row kept, with its declared ``schema`` when given
+    (see :func:`declared_schema`).
 
     File sources split by row group on their own.  A source that yields fewer
     than ``min_partitions`` splits (a single-row-group file, an unpartitioned JDBC
     read) is spread round-robin so later stages still run in parallel.
     """
-    df = src.read(spark, table)
+    df = src.read(spark, table, schema=schema)
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)
     return df
