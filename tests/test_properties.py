@@ -269,3 +269,13 @@ def test_legacy_copy_check_matches_a_plain_diff(spark, data_root, folder):
     expected.append(("departments", "missing_table", None, None))
     got = warehouse.verify_copy_compat(spark, path).collect()
     assert Counter(map(tuple, got)) == Counter(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_declared_schema_matches_stored_tables(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    columns = warehouse.read(spark, path, "schema_columns")
+    for table in ("staff", "salary_history", "departments"):
+        declared = ep.declared_schema(columns, "hr", table)
+        stored = warehouse.read(spark, path, table).schema
+        assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in stored.fields]
