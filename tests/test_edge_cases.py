@@ -353,3 +353,15 @@ def test_failed_phase_skips_the_rest(spark, scratch):
     rows = {r.phase: (r.status, r.findings) for r in run_all_phases(spark, src, src, f"{scratch}/store", catalog, "hr").collect()}
     assert rows == {"migrate": ("failed", None), "verify_copy": ("skipped", None), "verify_histograms": ("skipped", None)}
     assert src.read(spark, "t").count() == 1
+
+
+def test_profile_to_store_reports_empty_tables(spark, scratch):
+    src = ep.Endpoint(f"{scratch}/src", "parquet", "{table}")
+    spark.createDataFrame([(1, None), (1, "x"), (2, "x")], "id long, s string").write.parquet(src.location("t"))
+    spark.createDataFrame([], "id long, s string").write.parquet(src.location("empty"))
+    catalog = spark.createDataFrame(
+        [("hr", "t", "BASE TABLE"), ("hr", "empty", "BASE TABLE")], "table_schema string, table_name string, table_type string"
+    )
+    out = migrate.profile_schema_to_store(spark, src, f"{scratch}/store", catalog, "hr")
+    got = {(r.table_name, r.column_name): (r.entries, r.total) for r in out.collect()}
+    assert got == {("t", "id"): (2, 3), ("t", "s"): (2, 3), ("empty", "id"): (0, 0), ("empty", "s"): (0, 0)}
