@@ -135,12 +135,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _normalise_path(path: str) -> str:
-    p = path if "://" in path or path.startswith("file:") else "file://" + path
-    p = p.replace("file:///", "file:/").replace("file://", "file:")
-    while "//" in p.split(":", 1)[-1]:
-        head, tail = p.split(":", 1)
-        p = head + ":" + tail.replace("//", "/")
-    return p.rstrip("/")
+    """A comparable form of a location: scheme kept, local paths made absolute,
+    ``.``/``..`` and repeated or trailing slashes removed."""
+    import os
+    import posixpath
+
+    if "://" in path:
+        scheme, rest = path.split("://", 1)
+        authority, _, tail = rest.partition("/")
+        return f"{scheme.lower()}://{authority}{posixpath.normpath('/' + tail)}".rstrip("/")
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "file://" + os.path.normpath(os.path.abspath(path))
 
 
 def refuse_same_table(src: Endpoint, dst: Endpoint, tables) -> None:
