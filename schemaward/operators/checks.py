@@ -33,9 +33,8 @@ from schemaward.sources.store import (
     select_runs,
 )
 
-FINDING_SCHEMA = (
-    "table_name string, column_name string, kind string, value string, stored_count long, source_count long"
-)
+# Columns of a histogram finding; kind is count_mismatch, total_mismatch or
+# missing_histogram.
 FINDING_COLUMNS = ["table_name", "column_name", "kind", "value", "stored_count", "source_count"]
 
 
@@ -244,14 +243,12 @@ def check_histogram_missing(spark: SparkSession, tables: dict, docs: DataFrame,
 
 def verify_histogram_findings(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
     """All three checks for each source table's chosen run, as one findings frame."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            check_histogram_counts(spark, tables, docs, run),
-            check_histogram_totals(spark, tables, docs, run),
-            check_histogram_missing(spark, tables, docs, run),
-        ],
-    )
+    parts = [
+        check_histogram_counts(spark, tables, docs, run),
+        check_histogram_totals(spark, tables, docs, run),
+        check_histogram_missing(spark, tables, docs, run),
+    ]
+    return reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in parts])
 
 
 def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: DataFrame) -> DataFrame:
@@ -314,7 +311,7 @@ def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: Da
         F.lit(None).cast("long").alias("stored_count"),
         F.lit(None).cast("long").alias("source_count"),
     )
-    return reduce(DataFrame.unionByName, [counts, totals, missing])
+    return reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in (counts, totals, missing)])
 
 
 # ---------------------------------------------------------------------------

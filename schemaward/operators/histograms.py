@@ -110,10 +110,9 @@ def schema_histograms(spark: SparkSession, tables: dict, mode: str = "strict") -
 # ---------------------------------------------------------------------------
 
 
-def _columns_of(spark: SparkSession, df_or_columns, table: str | None = None) -> DataFrame:
-    names = df_or_columns.columns if isinstance(df_or_columns, DataFrame) else list(df_or_columns)
-    rows = [(table, n, i) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "table_name string, column_name string, position int")
+def _columns_of(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``(column_name, position)`` of ``df``'s schema: one row per column."""
+    return spark.createDataFrame([(n, i) for i, n in enumerate(df.columns)], "column_name string, position int")
 
 
 def histogram_documents(df: DataFrame, mode: str = "strict") -> DataFrame:
