@@ -279,3 +279,17 @@ def test_declared_schema_matches_stored_tables(spark, data_root, folder):
         declared = ep.declared_schema(columns, "hr", table)
         stored = warehouse.read(spark, path, table).schema
         assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in stored.fields]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    values=hs.lists(hs.one_of(hs.none(), hs.floats(allow_nan=True, allow_infinity=True, width=64)), max_size=30),
+    lower=hs.floats(-100, 100),
+    width=hs.floats(0.5, 1000),
+    n=hs.integers(1, 9),
+)
+def test_range_predicates_cover_each_row_once(spark, values, lower, width, n):
+    df = spark.createDataFrame([(v,) for v in values], "k double")
+    preds = ep.range_predicates("k", lower, lower + width, n)
+    hits = df.select(sum((F.coalesce(p, F.lit(False))).cast("int") for p in preds).alias("hits")).collect()
+    assert all(r.hits == 1 for r in hits)
