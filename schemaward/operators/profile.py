@@ -117,24 +117,17 @@ def column_profile_summary(spark: SparkSession, tables: dict) -> DataFrame:
             F.when(non_null, F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))),
         ).alias("_top"),
     )
-    # Row counts per table, so columns of empty tables still report 0.
-    counts = reduce(
-        DataFrame.unionByName,
-        [df.agg(F.count(F.lit(1)).alias("table_rows")).select(F.lit(n).alias("table_name"), "table_rows") for n, df in tables.items()],
-    )
+    # Every column's counts add up to its table's row count; a column of an empty
+    # table has no histogram rows and reports 0.
     cols = columns_frame(spark, {n: df.schema for n, df in tables.items()})
-    return (
-        cols.join(summary, ["table_name", "column_name"], "left")
-        .join(F.broadcast(counts), "table_name")  # one row per table
-        .select(
-            "table_name",
-            "column_name",
-            F.col("table_rows").cast("long").alias("rows"),
-            F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
-            F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
-            F.col("_top.value").alias("top_value"),
-            F.col("_top.count").cast("long").alias("top_count"),
-        )
+    return cols.join(summary, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+        F.col("_top.value").alias("top_value"),
+        F.col("_top.count").cast("long").alias("top_count"),
     )
 
 

@@ -365,3 +365,18 @@ def test_profile_to_store_reports_empty_tables(spark, scratch):
     out = migrate.profile_schema_to_store(spark, src, f"{scratch}/store", catalog, "hr")
     got = {(r.table_name, r.column_name): (r.entries, r.total) for r in out.collect()}
     assert got == {("t", "id"): (2, 3), ("t", "s"): (2, 3), ("empty", "id"): (0, 0), ("empty", "s"): (0, 0)}
+
+
+def test_profile_summary_of_empty_and_all_null_columns(spark):
+    from schemaward.operators import profile
+
+    tables = {
+        "empty": spark.createDataFrame([], "a long"),
+        "t": spark.createDataFrame([(None, "x"), (None, "y"), (None, "y")], "a long, b string"),
+    }
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in profile.column_profile_summary(spark, tables).collect()}
+    assert got == {
+        ("empty", "a"): (0, 0, 0, None, None),
+        ("t", "a"): (3, 3, 0, None, None),
+        ("t", "b"): (3, 0, 2, "y", 2),
+    }
