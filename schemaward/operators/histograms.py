@@ -115,16 +115,20 @@ def _columns_of(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(df.columns)], "column_name string, position int")
 
 
-def histogram_documents(df: DataFrame, mode: str = "strict") -> DataFrame:
+def histogram_documents(df: DataFrame, mode: str = "strict", max_bytes: int | None = None) -> DataFrame:
     """One document per column: ``columnName`` and the list of ``(value, count)``.
 
     Entries are sorted by value, NULL first, other texts in code-point order.  A
     column of an empty table gets an empty list.  The whole column's entries form
     one row, as the document format requires; for columns with many distinct
-    values use :func:`histogram_documents_chunked`.
+    values use :func:`histogram_documents_chunked`.  With ``max_bytes`` the
+    column sizes are checked first (a small aggregate) and an oversized column
+    raises :class:`DocumentTooLarge` before any list is built.
     """
     spark = df.sparkSession
     hist = table_histograms(df, mode)
+    if max_bytes is not None:
+        _refuse_large_documents(hist, max_bytes)
     if mode == "compat":
         entry = F.struct(F.col("value"), F.col("count").cast("string").alias("count"))
     else:
@@ -197,11 +201,9 @@ class DocumentTooLarge(ValueError):
     """A histogram document would exceed the store's size limit."""
 
 
-def histogram_documents_compat(df: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """Documents in the legacy store format: value and count as text, NULL as
-    ``null``, one per column.  Raises :class:`DocumentTooLarge` when a column's
-    document would not fit in ``max_bytes``; it is never truncated."""
-    hist = table_histograms(df, "compat")
+def _refuse_large_documents(hist: DataFrame, max_bytes: int) -> None:
+    """Raise when a column's entries would exceed ``max_bytes``; only the names
+    and sizes of oversized columns reach the driver."""
     sizes = hist.groupBy("column_name").agg(
         F.sum(entry_bytes(F.col("value")) + F.octet_length(F.col("count").cast("string"))).alias("bytes")
     )
@@ -209,7 +211,13 @@ def histogram_documents_compat(df: DataFrame, max_bytes: int = 16 * 1024 * 1024)
     if too_big:
         names = ", ".join(f"{r.column_name} ({r.bytes} bytes)" for r in too_big)
         raise DocumentTooLarge(f"histogram documents exceed {max_bytes} bytes: {names}")
-    return histogram_documents(df, "compat")
+
+
+def histogram_documents_compat(df: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
+    """Documents in the legacy store format: value and count as text, NULL as
+    ``null``, one per column.  Raises :class:`DocumentTooLarge` when a column's
+    document would not fit in ``max_bytes``; it is never truncated."""
+    return histogram_documents(df, "compat", max_bytes=max_bytes)
 
 
 # ---------------------------------------------------------------------------
