@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,25 @@ def materialize(df: DataFrame) -> DataFrame:
     rather than recomputing it from the source."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_intermediate(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as compressed Parquet under the checkpoint directory and read it back.
+
+    For intermediate results with large values, which ``checkpoint()`` would store
+    uncompressed.  The folder stays as long as the driver runs, since results may still
+    read it, and is removed when the driver ends."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/intermediate-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder made by ``write_intermediate``; a stopped session leaves it."""
+    context = spark.sparkContext
+    if context._jsc is None:
+        return
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
