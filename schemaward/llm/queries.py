@@ -7,10 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemaward.llm import byte_bpe, packing
+from schemaward.llm import (
+    byte_bpe,
+    html_text,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +64,66 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near copies among all documents by fingerprints at most three bits apart."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and say which ones the quality rules keep."""
+    measured = quality.quality_column(F.col("text")).alias("measured")
+    return _table(spark, folder, "documents").select("doc_id", measured).select("doc_id", "measured.*")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document.
+
+    Counts and a digest of the three basic kinds (assignments, access keys, hexadecimal
+    strings), and all spans as ``kind:start:end``."""
+    spans = secret_scan.secrets_column(F.col("text")).alias("spans")
+    found = _table(spark, folder, "documents").select("doc_id", spans)
+    return found.select(
+        "doc_id",
+        *[F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASIC_KINDS],
+        F.sha2(_written(_of_kinds(*BASIC_KINDS)), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"),
+    )
+
+
+BASIC_KINDS = ("assign", "access", "hex")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _written(spans: Column) -> Column:
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the URL of every page by a short list of rules for hosts and paths."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("page_id", "judged.*")
+
+
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    text = html_text.main_text_column(F.col("html")).alias("text")
+    return _table(spark, folder, "pages").select("page_id", "url", text).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
