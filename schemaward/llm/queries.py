@@ -6,6 +6,7 @@ whole table and returns the result with digests in place of large values."""
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from schemaward.llm import (
     quality,
     secret_scan,
     simhash,
+    training_shards,
     url_filter,
+    vector_search,
 )
+from schemaward.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +131,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "pages").select("page_id", "url", text).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as sequences of 2,048 tokens in a random training order.
+
+    Shards of 4,096 sequences go to a new folder under the checkpoint directory; the result
+    says where each sequence lies."""
+    vocabulary = _vocabulary(spark, "byte_bpe_50k.tiktoken")
+    documents = _table(spark, folder, "documents")
+    sequences = training_shards.token_sequences(documents, vocabulary, end_id=1, length=2048)
+    target = f"{checkpoint_root(spark).rstrip('/')}/training-order-{uuid4().hex}"
+    return training_shards.write_training_order(
+        sequences, target, length=2048, key=20, slots_per_shard=4096
+    )

@@ -98,6 +98,20 @@ def near_duplicates(
     return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with only the first row of each group of near duplicates.
+
+    All columns stay as they are.  Rows are told apart by their place in the table, so keys
+    may be null or repeated; ``documents`` must come in the same order when read again, as
+    stored tables do."""
+    numbered = documents.select(
+        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")
+    )
+    groups = near_duplicates(numbered.select("row", F.col("document")[text].alias("text")), key="row")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("document.*")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that join every two fingerprints at most ``max_bits`` apart,
     directly or through others.  ``fingerprints`` holds each value once."""

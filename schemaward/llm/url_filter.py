@@ -55,8 +55,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     judged = F.struct(
         parts["host"].alias("host"),
         parts["path"].alias("path"),
-        F.col("decided.rule").alias("rule"),
-        F.coalesce("decided.verdict", F.lit(default)).alias("verdict"),
+        decided["decided"]["rule"].alias("rule"),
+        F.coalesce(decided["decided"]["verdict"], F.lit(default)).alias("verdict"),
     )
     joined = pages.join(decided, pages[url] == decided["judged_url"], "left")
     return joined.select(*[pages[name] for name in pages.columns], judged.alias("judged"))
