@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns.
 
-A piece of text is encoded in time linear in its length.  An Aho-Corasick automaton
-finds the longest vocabulary entry at every byte; bytes are mapped to the characters
+A piece of text is encoded in time linear in its length.  The trie of an Aho-Corasick
+automaton finds the longest vocabulary entry at a byte; bytes are mapped to the characters
 of the same number (Latin-1), which the automaton needs.  The encoder takes the
 longest entry that is compatible with the one before it, then shorter ones, and steps
 back where none fits.  Two entries are compatible if merging their joined bytes gives
@@ -30,6 +30,8 @@ MAX_PAIRS = 1_000_000
 MAX_PIECES = 200_000
 #: Longer pieces are rare and not remembered.
 MAX_KEPT = 64
+#: In place of a rank where nothing can be merged.
+NEVER = float("inf")
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -41,16 +43,17 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary of ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks = ranks
         self._bytes = {rank: entry for entry, rank in ranks.items()}
         self._lengths = {rank: len(entry) for entry, rank in ranks.items()}
+        self._ranks = {entry.decode("latin-1"): rank for entry, rank in ranks.items()}
+        self._longest = max(self._lengths.values())
         self._split = regex.compile(pattern)
-        self._automaton = ahocorasick.Automaton()
-        for entry, rank in ranks.items():
-            self._automaton.add_word(entry.decode("latin-1"), rank)
-        self._automaton.make_automaton()
-        self._shorter = {rank: self._longest_prefix(entry) for entry, rank in ranks.items()}
+        self._trie = ahocorasick.Automaton()
+        for entry, rank in self._ranks.items():
+            self._trie.add_word(entry, rank)
+        self._shorter = {rank: self._longest_prefix(entry) for entry, rank in self._ranks.items()}
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._merges: dict[int, list[tuple[float, str, str]]] = {}
         self._pieces: dict[str, list[int]] = {}
         self._words = WordCache(self._encode_text)
 
@@ -63,6 +66,8 @@ class ByteBpe:
         return b"".join(map(self._bytes.__getitem__, ids))
 
     def _encode_text(self, text: str) -> bytes:
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return array("i", self.encode_piece(text.encode())).tobytes()  # letters are one match
         ids = array("i")
         for piece in self._split.findall(text):
             known = self._pieces.get(piece)
@@ -75,20 +80,29 @@ class ByteBpe:
             ids.extend(known)
         return ids.tobytes()
 
+    def _longest_prefix(self, entry: str) -> int | None:
+        """The longest entry that is a proper prefix of this one."""
+        prefixes = (self._ranks.get(entry[:n]) for n in range(len(entry) - 1, 0, -1))
+        return next((p for p in prefixes if p is not None), None)
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
+        text = piece.decode("latin-1")
+        ranks, longest_prefix = self._ranks, self._trie.longest_prefix
+        if text in ranks:
+            return [ranks[text]]
         lengths, pairs, shorter = self._lengths, self._pairs, self._shorter
-        size = len(piece)
-        longest = [0] * size
-        for end, rank in self._automaton.iter(piece.decode("latin-1")):
-            longest[end - lengths[rank] + 1] = rank
+        size = len(text)
         dead_ends = set()
         ids: list[int] = []
         at, last = 0, -1
-        candidate: int | None = longest[0]
+        candidate: int | None = -1
         while at < size:
+            if candidate == -1:  # not looked up yet: every byte is an entry, so one is found
+                rest = text[at : at + self._longest]
+                length = longest_prefix(rest)
+                while (candidate := ranks.get(rest[:length])) is None:
+                    length -= 1
             while candidate is not None:
                 end = at + lengths[candidate]
                 if end not in dead_ends:
@@ -105,34 +119,48 @@ class ByteBpe:
                 last = ids[-1] if ids else -1
             else:
                 ids.append(candidate)
-                at, last = end, candidate
-                candidate = longest[at] if at < size else None
+                at, last, candidate = end, candidate, -1
         return ids
 
-    def _longest_prefix(self, entry: bytes) -> int | None:
-        """The longest entry that is a proper prefix of this one."""
-        prefixes = (self._ranks.get(entry[:n]) for n in range(len(entry) - 1, 0, -1))
-        return next((p for p in prefixes if p is not None), None)
-
     def _compatible(self, left: int, right: int) -> bool:
+        """Whether merging the joined bytes of two entries gives these two again.
+
+        Both entries are merged side by side, always the lowest rank first and the leftmost
+        of equal ranks.  They are incompatible if the parts at the border merge first."""
+        before, after = self._merge_steps(left), self._merge_steps(right)
+        i = j = 0
+        while True:
+            own, _, border_left = before[i]
+            other, border_right, _ = after[j]
+            across = self._ranks.get(border_left + border_right, NEVER)
+            if own == other == across == NEVER:
+                fits = True
+                break
+            if own <= across and own <= other:
+                i += 1
+            elif across <= other:
+                fits = False
+                break
+            else:
+                j += 1
         if len(self._pairs) >= MAX_PAIRS:
             self._pairs.clear()
-        fits = self.merge(self._bytes[left] + self._bytes[right]) == [left, right]
         self._pairs[left, right] = fits
         return fits
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids by the definition: join the neighbours of lowest rank, leftmost first,
-        until none can be joined.  Quadratic, so only for short pieces."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            joined = [self._ranks.get(a + b, len(self._bytes) + 1) for a, b in zip(parts, parts[1:])]
-            lowest = min(joined)
-            if lowest > len(self._bytes):
-                break
-            i = joined.index(lowest)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self._ranks[p] for p in parts]
+    def _merge_steps(self, rank: int) -> list[tuple[float, str, str]]:
+        """Rank of the next merge inside an entry, its first and its last part, at each step."""
+        if rank not in self._merges:
+            parts = list(self._bytes[rank].decode("latin-1"))
+            steps = []
+            while len(parts) > 1:
+                joined = [self._ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+                lowest = min(joined)
+                steps.append((lowest, parts[0], parts[-1]))
+                i = joined.index(lowest)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self._merges[rank] = [*steps, (NEVER, parts[0], parts[0])]
+        return self._merges[rank]
 
 
 @lru_cache(maxsize=2)

@@ -28,18 +28,21 @@ class WordCache(dict):
     non-space, so text between such spaces can be encoded on its own.  The dict maps
     a word to the packed little-endian 32-bit ids of the word with its space in
     front.  Texts whose runs of white space a cut at every space would change are
-    encoded whole.  The cache starts anew at ``limit`` words, which bounds memory and
-    not the result."""
+    encoded whole.  At ``limit`` words the cache starts anew and keeps the last
+    generation to draw on, so frequent words stay; memory is bounded, the result is not
+    touched."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 500_000) -> None:
         super().__init__()
         self._encode = encode
         self._limit = limit
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        ids = self._older.get(word) or self._encode(" " + word)
         if len(word) <= 64:
             if len(self) >= self._limit:
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
