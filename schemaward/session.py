@@ -36,16 +36,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_intermediate(df: DataFrame) -> DataFrame:
+def write_intermediate(df: DataFrame, level: int = 3) -> DataFrame:
     """Write ``df`` once as compressed Parquet under the checkpoint directory and read it back.
 
     For intermediate results with large values, which ``checkpoint()`` would store
-    uncompressed.  The folder stays as long as the driver runs, since results may still
+    uncompressed; a higher ``level`` takes less disk and more time.  The folder stays as long as the driver runs, since results may still
     read it, and is removed when the driver ends."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/intermediate-{uuid.uuid4().hex}"
     atexit.register(_remove, spark, path)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    writer.option("parquet.compression.codec.zstd.level", level).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
