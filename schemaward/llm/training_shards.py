@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -114,7 +115,7 @@ def write_training_order(
     filled with zeros.  ``folder`` is a path or URI that all machines share.  A shard is
     written under a name of its own and then renamed, so a repeated task does no harm.  Without
     sequences only the manifest is written."""
-    kept = write_intermediate(sequences)
+    kept = write_intermediate(sequences, level=9)
     # One row per part, however many sequences there are.
     sizes = kept.groupBy("part").agg(F.count("*").alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
@@ -124,7 +125,7 @@ def write_training_order(
         kept.join(F.broadcast(before), "part")
         .withColumn("slot", slot_column(F.col("before") + F.col("place"), total, key))
         .withColumn("shard", F.expr(f"slot div {slots_per_shard}"))
-        .select("shard", "slot", "first_doc_id", "n_tokens", "ids")
+        .select("shard", "slot", "first_doc_id", "n_tokens", _compressed("ids").alias("ids"))
         .repartitionByRange("shard")
         .sortWithinPartitions("slot")
     )
@@ -132,6 +133,7 @@ def write_training_order(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _file_system(folder)
         attempt = TaskContext.get().taskAttemptId()
+        decompress = zstandard.ZstdDecompressor().decompress
         shard, out = None, None
         for batch in batches:
             checks = []
@@ -139,7 +141,7 @@ def write_training_order(
                 if number != shard:
                     _finish(files, root, shard, attempt, out)
                     shard, out = number, files.open_output_stream(f"{root}/{_name(number)}.{attempt}")
-                record = ids.as_py().ljust(stride, b"\0")
+                record = decompress(ids.as_py()).ljust(stride, b"\0")
                 out.write(record)
                 checks.append(zlib.crc32(record))
             slots = batch.column("slot").to_numpy()
@@ -160,6 +162,17 @@ def write_training_order(
     return write_intermediate(ordered.mapInArrow(write, schema))
 
 
+def _compressed(column: str) -> Column:
+    """Smaller values for the shuffle, whose own compression does little for token ids."""
+
+    @F.arrow_udf("binary")
+    def compress(values: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=3)
+        return pa.array([compressor.compress(value.as_py()) for value in values], pa.binary())
+
+    return compress(column)
+
+
 def _name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
