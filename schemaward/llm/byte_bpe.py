@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from schemaward.llm.words import SPLIT_PATTERN, WordCache
 
-#: Pairs of neighbours and pieces that are remembered; beyond it the memory starts anew.
+#: Pairs of neighbours, words and pieces that are remembered; beyond it the memory starts anew.
 MAX_PAIRS = 1_000_000
+MAX_WORDS = 500_000
 MAX_PIECES = 200_000
 #: Longer pieces are rare and not remembered.
 MAX_KEPT = 64
@@ -55,7 +56,7 @@ class ByteBpe:
         self._pairs: dict[tuple[int, int], bool] = {}
         self._merges: dict[int, list[tuple[float, str, str]]] = {}
         self._pieces: dict[str, list[int]] = {}
-        self._words = WordCache(self._encode_text)
+        self._words = WordCache(self._encode_text, MAX_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""

@@ -13,6 +13,8 @@ from schemaward.llm.words import SPLIT_PATTERN, WordCache
 
 #: Token ids are kept in 16 bits, which halves what is written and shuffled.
 STORED = np.dtype("<u2")
+#: Words whose ids a Python worker remembers.
+MAX_WORDS = 150_000
 
 
 class DocumentTokens:
@@ -27,7 +29,7 @@ class DocumentTokens:
         )
         self._end = np.array([end_id], "<i4").tobytes()
         self._words = WordCache(
-            lambda text: np.array(encoding.encode_ordinary(text), "<i4").tobytes()
+            lambda text: np.array(encoding.encode_ordinary(text), "<i4").tobytes(), MAX_WORDS
         )
 
     def ids(self, text: str | None) -> np.ndarray:

@@ -126,7 +126,7 @@ def write_training_order(
         .withColumn("slot", slot_column(F.col("before") + F.col("place"), total, key))
         .withColumn("shard", F.expr(f"slot div {slots_per_shard}"))
         .select("shard", "slot", "first_doc_id", "n_tokens", _compressed("ids").alias("ids"))
-        .repartitionByRange("shard")
+        .repartition("shard")
         .sortWithinPartitions("slot")
     )
 

@@ -32,7 +32,7 @@ class WordCache(dict):
     generation to draw on, so frequent words stay; memory is bounded, the result is not
     touched."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[str], bytes], limit: int) -> None:
         super().__init__()
         self._encode = encode
         self._limit = limit
