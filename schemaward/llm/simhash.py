@@ -28,7 +28,7 @@ BITS = 64
 #: Distinct fingerprints in one part of a group; a task joins two parts.
 PART = 8_192
 #: Pairs of fingerprints compared at once, and the most below two nodes to compare directly.
-COMPARED, LEAVES = 1 << 21, 256
+COMPARED, LEAVES = 1 << 18, 256
 
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _ASCII_LOWER = bytes.maketrans(_UPPER, _LOWER)
