@@ -59,12 +59,9 @@ def _text(c: str, dtype: T.DataType, mode: str, tie: str) -> Column:
             value = round_to_second(value, tie)
         return render_strict(value, dtype)
     if isinstance(dtype, TIMESTAMP_TYPES):
-        r = round_to_second(value, tie)
-        sec = F.second(r)
-        text = F.concat(
-            F.date_format(r, "yyyy-MM-dd'T'HH:mm"),
-            F.when(sec != 0, F.concat(F.lit(":"), F.lpad(sec.cast("string"), 2, "0"))).otherwise(F.lit("")),
-        )
+        # The plain text of the stored time: formatting would go through the session's zone.
+        text = F.regexp_replace(round_to_second(value, tie).cast("string"), " ", "T")
+        text = F.regexp_replace(text, r"(T\d\d:\d\d):00$", "$1")
     elif isinstance(dtype, FLOAT_TYPES):
         text = normalize_float(value, dtype).cast("string")
     else:
@@ -128,6 +125,26 @@ def polynomial_hash(payload: pd.Series) -> pd.Series:
     all code units of the batch form one array and ``np.add.reduceat`` sums each
     row's terms; unsigned 64-bit arithmetic wraps exactly like Java's long.
     """
+    slices = _bounded_slices(payload, HASHED_UNITS)
+    return pd.concat([_hash_slice(part) for part in slices]) if slices else pd.Series([], dtype="int64")
+
+
+# Characters hashed at once; each takes about 40 bytes on the way.
+HASHED_UNITS = 1_000_000
+
+
+def _bounded_slices(payload: pd.Series, most: int) -> list[pd.Series]:
+    """Consecutive rows of at most ``most`` characters together, or one longer row."""
+    slices, start, size = [], 0, 0
+    for i, text in enumerate(payload):
+        if size and size + len(text) > most:
+            slices.append(payload.iloc[start:i])
+            start, size = i, 0
+        size += len(text)
+    return [*slices, payload.iloc[start:]] if len(payload) else []
+
+
+def _hash_slice(payload: pd.Series) -> pd.Series:
     units = [np.frombuffer(s.encode("utf-16-le"), dtype="<u2") for s in payload]
     lengths = np.fromiter((len(u) for u in units), dtype=np.int64, count=len(units))
     total = int(lengths.sum())
@@ -146,7 +163,7 @@ def polynomial_hash(payload: pd.Series) -> pd.Series:
             out[nonempty] = np.add.reduceat(terms, starts[nonempty])
     signed = out.view(np.int64)
     minimum = np.iinfo(np.int64).min
-    return pd.Series(np.where(signed == minimum, signed, np.abs(signed)), dtype="int64")
+    return pd.Series(np.where(signed == minimum, signed, np.abs(signed)), payload.index, dtype="int64")
 
 
 def fingerprint_frame(

@@ -130,20 +130,20 @@ def microsecond_fraction(c: Column | str) -> Column:
 # Parsing stored value texts back to typed values
 # ---------------------------------------------------------------------------
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _FLOAT_SPECIAL = ("NaN", "Infinity", "+Infinity", "-Infinity")
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_HEX = r"^([0-9a-fA-F]{2})*$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_HEX = r"^([0-9a-fA-F]{2})*\z"
 
 
 def parse_typed(text: Column | str, dtype: T.DataType) -> Column:
     """Parse a stored value text as a value of ``dtype``; NULL when it does not parse.
 
-    Integers are an optional sign and digits; decimals a plain number taken at the
-    column's scale; floats decimal text read at their own precision; dates
+    Integers are an optional sign and digits; decimals a number, an exponent allowed, taken
+    at the column's scale; floats decimal text read at their own precision; dates
     ``YYYY-MM-DD``; timestamps ``YYYY-MM-DD HH:MM:SS`` with up to six fraction
     digits; booleans ``true``/``false`` in any case or ``1``/``0``; binary an even
     number of hex digits; strings unchanged.  The ``null`` marker is not handled
@@ -221,51 +221,6 @@ def strict_key_of_text(strict_text: Column | str) -> Column:
     return F.when(t.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), t))
 
 
-# ---------------------------------------------------------------------------
-# Single-value predicates: which rows does one stored text select?
-# ---------------------------------------------------------------------------
-
-
-def match_null(c: Column | str) -> Column:
-    """The stored ``null`` selects the NULL rows, whatever the column type."""
-    return _col(c).isNull()
-
-
-def match_datetime(c: Column | str, text: str, dtype: T.DataType = T.TimestampNTZType()) -> Column:
-    """Rows equal to a stored timestamp text, compared as timestamps to the microsecond."""
-    return _col(c) == parse_typed(F.lit(text), dtype)
-
-
-def match_float(c: Column | str, text: str, dtype: T.DataType = T.FloatType()) -> Column:
-    """Rows equal to a stored float text, compared in the column's own precision."""
-    return _col(c) == parse_typed(F.lit(text), dtype)
-
-
-def match_bit(c: Column | str, text: str) -> Column:
-    """Rows equal to a stored boolean text (``true``/``false`` in any case, ``1``/``0``)."""
-    return _col(c) == parse_typed(F.lit(text), T.BooleanType())
-
-
-def match_exact(c: Column | str, text: str) -> Column:
-    """Rows whose string value is byte for byte the stored text."""
-    return _col(c) == F.lit(text)
-
-
-def match_value(c: Column | str, text: str, dtype: T.DataType) -> Column:
-    """Dispatch on the column type, as a per-value check of the legacy store does."""
-    if text == NULL_TEXT:
-        return match_null(c)
-    if isinstance(dtype, TIMESTAMP_TYPES):
-        return match_datetime(c, text, dtype)
-    if isinstance(dtype, FLOAT_TYPES):
-        return match_float(c, text, dtype)
-    if isinstance(dtype, T.BooleanType):
-        return match_bit(c, text)
-    if isinstance(dtype, T.StringType):
-        return match_exact(c, text)
-    return _col(c) == parse_typed(F.lit(text), dtype)
-
-
 # ---------------------------------------------------------------------------
 # Database type names
 # ---------------------------------------------------------------------------
@@ -281,6 +236,8 @@ _DB_TYPES = {
     "float": T.FloatType(),
     "double": T.DoubleType(),
     "real": T.DoubleType(),
+    "year": T.IntegerType(),
+    "time": T.StringType(),
     "date": T.DateType(),
     "datetime": T.TimestampNTZType(),
     "timestamp": T.TimestampNTZType(),
@@ -304,9 +261,14 @@ _DB_TYPES = {
 }
 
 
+# Unsigned types whose values can exceed the signed type of the same width.
+_UNSIGNED = {"int": T.LongType(), "integer": T.LongType(), "bigint": T.DecimalType(20, 0)}
+
+
 def spark_type_of(data_type: str, column_type: str | None = None) -> T.DataType:
     """Spark type for a database type name; ``decimal`` takes precision and scale from
-    the full column type such as ``decimal(12,2)``."""
+    the full column type such as ``decimal(12,2)``, which also says whether an integer is
+    unsigned.  A ``time`` is a duration that can exceed a day and stays text."""
     name = data_type.strip().lower()
     if name in ("decimal", "numeric"):
         import re
@@ -315,6 +277,10 @@ def spark_type_of(data_type: str, column_type: str | None = None) -> T.DataType:
         if m:
             return T.DecimalType(int(m.group(1)), int(m.group(2)))
         return T.DecimalType(10, 0)
+    unsigned = "unsigned" in f"{name} {column_type or ''}".lower()
+    name = name.removesuffix(" unsigned")
+    if unsigned and name in _UNSIGNED:
+        return _UNSIGNED[name]
     if name not in _DB_TYPES:
         raise TypeError(f"unknown database type {data_type!r}")
     return _DB_TYPES[name]

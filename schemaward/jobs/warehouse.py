@@ -338,7 +338,7 @@ def scan_table(spark, data_dir):
     spread over the session's parallelism."""
     declared = ep.declared_schema(read(spark, data_dir, "schema_columns"), SOURCE_SCHEMA, "salary_history")
     return ep.scan_table(
-        spark, source(data_dir), "salary_history", min_partitions=spark.sparkContext.defaultParallelism, schema=declared
+        spark, source(data_dir), "salary_history", schema=declared
     )
 
 

@@ -123,7 +123,7 @@ def value_recount(spark: SparkSession, tables: dict, docs: DataFrame, run: str =
     ``source_count``, the current rows it stands for (0 when none match or the text
     does not parse)."""
     stored = _with_keys(spark, stored_values(docs, list(tables), run), tables)
-    src = source_keys(spark, documented_frames(docs, tables, run) or tables)
+    src = source_keys(spark, documented_frames(docs, tables, run))
     joined = stored.join(src.withColumnRenamed("count", "source_count"), ["table_name", "column_name", "key"], "left")
     return joined.select(
         "table_name",
@@ -154,7 +154,7 @@ def histogram_drift(spark: SparkSession, tables: dict, docs: DataFrame, run: str
         .select(F.col("collection").alias("table_name"), F.col("columnName").alias("column_name"))
         .distinct()
     )
-    hist = schema_histograms(spark, documented_frames(docs, tables, run) or tables, "strict")
+    hist = schema_histograms(spark, documented_frames(docs, tables, run), "strict")
     # documented has one row per stored column: bounded by the schema.
     current = hist.join(F.broadcast(documented), ["table_name", "column_name"], "left_semi").select(
         "table_name", "column_name", strict_key_of_text(F.col("value")).alias("key"),
@@ -273,7 +273,7 @@ def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: Da
     keyed = entries.select(
         F.col("collection").alias("table_name"), "column_name", "value", F.col("count").alias("stored_count"), key.alias("key")
     )
-    src = source_keys(spark, documented_frames(docs, tables, None) or tables).withColumnRenamed("count", "source_count")
+    src = source_keys(spark, documented_frames(docs, tables, None)).withColumnRenamed("count", "source_count")
     counts = (
         keyed.join(src, ["table_name", "column_name", "key"], "left")
         .select(

@@ -46,17 +46,17 @@ def side_counts(source: DataFrame, target: DataFrame, mode: str = "strict", tie:
     cols = columns if columns is not None else compared_columns(source, mode)
     if mode == "strict":
         target = target.select(*source.columns)
-    s = _fingerprinted(source, mode, tie, cols).select("_fp", "_id", F.lit(1).alias("_side"))
+    s = _fingerprinted(source, mode, tie, cols).select("_fp", F.col("_id").alias("_source_id"), F.lit(1).alias("_side"))
     t = _fingerprinted(target, mode, tie, cols if mode == "strict" else None).select(
-        "_fp", "_id", F.lit(2).alias("_side")
+        "_fp", F.col("_id").alias("_target_id"), F.lit(2).alias("_side")
     )
     is_s = F.col("_side") == 1
     is_t = F.col("_side") == 2
-    return s.unionByName(t).groupBy("_fp").agg(
+    return s.unionByName(t, allowMissingColumns=True).groupBy("_fp").agg(
         F.count_if(is_s).alias("n_source"),
         F.count_if(is_t).alias("n_target"),
-        F.max(F.when(is_s, F.col("_id"))).cast("string").alias("source_row_id"),
-        F.max(F.when(is_t, F.col("_id"))).cast("string").alias("target_row_id"),
+        F.max("_source_id").cast("string").alias("source_row_id"),
+        F.max("_target_id").cast("string").alias("target_row_id"),
     )
 
 
@@ -167,42 +167,37 @@ def repeated_row_ids(tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-TWO_32 = 4294967296
-
-
 def table_checksum(spark: SparkSession, tables: dict, tie: str = "down") -> DataFrame:
     """Per table: row count and the sum modulo 2^64 of the first 64 bits of every
     row's strict fingerprint, as 16 hex digits.  Order-independent; equal
     multisets give equal digests.  One scan and no shuffle: the partial sums are
     combined in a single final task.
-
-    The 64-bit prefix is summed as two 32-bit halves in ``decimal(38,0)``, which
-    cannot overflow for any row count, and folded modulo 2^64 at the end.
     """
     return reduce(DataFrame.unionByName, [_checksum(name, df, tie) for name, df in tables.items()])
 
 
 def _checksum(name: str, df: DataFrame, tie: str) -> DataFrame:
-    hexfp = F.sha2(F.col("_payload"), 256)
-    hi = F.conv(F.substring(hexfp, 1, 8), 16, 10).cast("decimal(38,0)")
-    lo = F.conv(F.substring(hexfp, 9, 8), 16, 10).cast("decimal(38,0)")
-    agg = payload_frame(df, "strict", tie).select(hi.alias("hi"), lo.alias("lo")).agg(
+    digest = F.sha2(F.col("_payload"), 256)
+    halves = payload_frame(df, "strict", tie).select(
+        F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").alias("high"),
+        F.conv(F.substring(digest, 9, 8), 16, 10).cast("long").alias("low"),
+    )
+    parts = [F.shiftright("high", 16), F.col("high"), F.shiftright("low", 16), F.col("low")]
+    sums = halves.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("hi"), F.lit(0)).alias("hi"),
-        F.coalesce(F.sum("lo"), F.lit(0)).alias("lo"),
+        *[F.coalesce(F.sum(p.bitwiseAND(0xFFFF)), F.lit(0)).alias(f"s{i}") for i, p in enumerate(parts)],
     )
-    carry = F.floor(F.col("lo") / F.lit(TWO_32))
-    top = F.pmod(F.col("hi") + carry, F.lit(TWO_32)).cast("long")
-    bottom = F.pmod(F.col("lo"), F.lit(TWO_32)).cast("long")
-    digest = F.lower(F.concat(F.lpad(F.hex(top), 8, "0"), F.lpad(F.hex(bottom), 8, "0")))
-    return agg.select(F.lit(name).alias("table_name"), "rows", digest.alias("digest"))
+    return sums.select(F.lit(name).alias("table_name"), "rows", fold_sums("s0", "s1", "s2", "s3").alias("digest"))
 
 
-def equal_by_checksum(source: DataFrame, target: DataFrame, tie: str = "down") -> bool:
-    """True when both sides have the same row count and checksum.
+def fold_sums(*columns: str) -> F.Column:
+    """Sums of 16-bit parts, highest part first, as one number modulo 2^64 in hex.
 
-    Equal multisets always pass; different ones pass only on a 64-bit collision
-    of the digest sums.  Two scans, no shuffle; one row reaches the driver."""
-    s = _checksum("s", source, tie).first()
-    t = _checksum("t", target.select(*source.columns), tie).first()
-    return s.rows == t.rows and s.digest == t.digest
+    A sum of such parts stays exact in a long for 2^47 rows; what exceeds 16 bits is
+    carried into the next higher part."""
+    carry, digits = F.lit(0).cast("long"), []
+    for name in reversed(columns):
+        total = F.col(name) + carry
+        digits.insert(0, F.lpad(F.hex(total.bitwiseAND(0xFFFF)), 4, "0"))
+        carry = F.shiftright(total, 16)
+    return F.lower(F.concat(*digits))

@@ -9,8 +9,6 @@ Plan: for each column a ``groupBy(column).count()``.  Each branch reads one
 column of a columnar source, aggregates partially inside the map tasks (so a hot
 value costs one row per task, not a skewed shuffle partition) and shuffles only
 distinct values.  The branches are combined with ``unionByName`` into one job.
-For very wide tables the ``unpivot`` plan renders every cell and runs a single
-aggregate instead, which keeps the plan size independent of the column count.
 """
 
 from __future__ import annotations
@@ -25,8 +23,11 @@ from schemaward.functions.values import FLOAT_TYPES, normalize_float, render
 from schemaward.session import materialize
 
 HISTOGRAM_COLUMNS = ["column_name", "value", "count"]
-# Above this many columns the single-aggregate unpivot plan is used.
-WIDE_TABLE_COLUMNS = 200
+# Bytes that a stored document needs for each entry besides its two texts: element types,
+# field names, lengths and the entry's index in the list.
+ENTRY_OVERHEAD = 38
+# No row of a result can come near 2 GiB.
+MAX_ROW_BYTES = 1 << 30
 
 
 def column_histogram(df: DataFrame, column: str) -> DataFrame:
@@ -42,50 +43,15 @@ def _typed_branch(df: DataFrame, column: str, dtype: T.DataType, mode: str) -> D
     )
 
 
-def _unpivot_plan(df: DataFrame, columns, mode: str) -> DataFrame:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    # Strict text is injective on typed values once -0.0 is folded into 0.0, so
-    # grouping the rendered cells equals grouping the typed values.  Compat text is
-    # not (NULL and 'null' print alike), so a NULL flag stays in the key.
-    cells = df.select(
-        *[
-            F.struct(
-                F.col(c).isNull().alias("is_null"),
-                render(
-                    normalize_float(F.col(c), types[c]) if isinstance(types[c], FLOAT_TYPES) else F.col(c),
-                    types[c],
-                    "strict",
-                ).alias("text"),
-            ).alias(c)
-            for c in columns
-        ]
-    )
-    long = cells.unpivot([], list(columns), "column_name", "cell")
-    counted = long.groupBy("column_name", "cell").agg(F.count(F.lit(1)).alias("count"))
-    text = F.col("cell.text")
-    if mode == "compat":
-        is_ts = F.col("column_name").isin(
-            [c for c in columns if isinstance(types[c], (T.TimestampNTZType, T.TimestampType))]
-        )
-        text = F.when(is_ts & (F.instr(text, ".") == 0), F.concat(text, F.lit(".0"))).otherwise(text)
-        text = F.when(F.col("cell.is_null"), F.lit("null")).otherwise(text)
-    return counted.select("column_name", text.alias("value"), "count")
-
-
-def table_histograms(df: DataFrame, mode: str = "strict", columns=None, plan: str = "auto") -> DataFrame:
+def table_histograms(df: DataFrame, mode: str = "strict", columns=None) -> DataFrame:
     """``(column_name, value, count)`` for every column of ``df``.
 
     ``mode`` chooses the text form of ``value`` (``strict``: NULL stays null;
-    ``compat``: the legacy profiler's forms).  ``plan`` is ``union``,
-    ``unpivot`` or ``auto`` (unpivot above ``WIDE_TABLE_COLUMNS`` columns).
+    ``compat``: the legacy profiler's forms).
     """
     cols = list(columns) if columns is not None else df.columns
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, value string, count long")
-    if plan == "auto":
-        plan = "unpivot" if len(cols) > WIDE_TABLE_COLUMNS else "union"
-    if plan == "unpivot":
-        return _unpivot_plan(df, cols, mode)
     types = {f.name: f.dataType for f in df.schema.fields}
     return reduce(DataFrame.unionByName, [_typed_branch(df, c, types[c], mode) for c in cols])
 
@@ -115,20 +81,19 @@ def _columns_of(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(df.columns)], "column_name string, position int")
 
 
-def histogram_documents(df: DataFrame, mode: str = "strict", max_bytes: int | None = None) -> DataFrame:
+def histogram_documents(df: DataFrame, mode: str = "strict", max_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """One document per column: ``columnName`` and the list of ``(value, count)``.
 
     Entries are sorted by value, NULL first, other texts in code-point order.  A
     column of an empty table gets an empty list.  The whole column's entries form
     one row, as the document format requires; for columns with many distinct
-    values use :func:`histogram_documents_chunked`.  With ``max_bytes`` the
-    column sizes are checked first (a small aggregate) and an oversized column
+    values use :func:`histogram_documents_chunked`.  The column sizes are checked first
+    (a small aggregate), and a column whose document would exceed ``max_bytes``
     raises :class:`DocumentTooLarge` before any list is built.
     """
     spark = df.sparkSession
-    hist = table_histograms(df, mode)
-    if max_bytes is not None:
-        _refuse_large_documents(hist, max_bytes)
+    hist = materialize(table_histograms(df, mode))
+    _refuse_large_documents(hist, max_bytes)
     if mode == "compat":
         entry = F.struct(F.col("value"), F.col("count").cast("string").alias("count"))
     else:
@@ -205,7 +170,11 @@ def _refuse_large_documents(hist: DataFrame, max_bytes: int) -> None:
     """Raise when a column's entries would exceed ``max_bytes``; only the names
     and sizes of oversized columns reach the driver."""
     sizes = hist.groupBy("column_name").agg(
-        F.sum(entry_bytes(F.col("value")) + F.octet_length(F.col("count").cast("string"))).alias("bytes")
+        F.sum(
+            F.coalesce(F.octet_length("value"), F.lit(0))
+            + F.octet_length(F.col("count").cast("string"))
+            + ENTRY_OVERHEAD
+        ).alias("bytes")
     )
     too_big = sizes.where(F.col("bytes") > F.lit(max_bytes)).select("column_name", "bytes").collect()
     if too_big:

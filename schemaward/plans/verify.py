@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from schemaward.operators.checks import verify_histogram_findings, verify_histogram_findings_compat
 from schemaward.operators.diff import FINDING_SCHEMA as COPY_FINDING_SCHEMA
-from schemaward.operators.diff import equal_by_checksum, row_findings, side_counts
+from schemaward.operators.diff import row_findings, side_counts
+from schemaward.session import materialize
 from schemaward.sources.endpoints import Endpoint
 
 
@@ -28,7 +29,9 @@ class VerificationFailed(AssertionError):
 def raise_if_findings(findings: DataFrame, what: str = "verification", sample: int = 20) -> int:
     """Raise :class:`VerificationFailed` when ``findings`` has rows; return the count.
 
-    Only the count and a short sample for the message reach the driver."""
+    Only the count and a short sample for the message reach the driver; the findings are
+    computed once for both."""
+    findings = materialize(findings)
     n = findings.count()
     if n:
         raise VerificationFailed(what, n, findings.limit(sample).collect())
@@ -63,8 +66,7 @@ def check_copy_schema(spark: SparkSession, src: Endpoint, dst: Endpoint, tables)
 
 
 def verify_copy(
-    spark: SparkSession, src: Endpoint, dst: Endpoint, tables, mode: str = "strict", tie: str = "down",
-    precheck: bool = False,
+    spark: SparkSession, src: Endpoint, dst: Endpoint, tables, mode: str = "strict", tie: str = "down"
 ) -> DataFrame:
     """Compare each source table with its copy as multisets of rows.
 
@@ -74,11 +76,6 @@ def verify_copy(
     ``none`` keeps the microseconds.  A missing copy is a ``missing_table`` finding,
     a copy with other column names or types a ``schema_mismatch``; tables present
     only in the target are ignored.  All row comparisons run as one job.
-
-    With ``precheck`` (strict mode), each pair is first compared by row count and
-    an order-independent checksum, a scan without shuffle; pairs that agree skip
-    the fingerprint shuffle.  This trades exactness for speed only on a 64-bit
-    checksum collision, and pays off when most copies are equal.
     """
     meta = []
     parts = []
@@ -90,8 +87,6 @@ def verify_copy(
         if schema_differences(source, target):
             meta.append((t, "schema_mismatch", None, None))
             continue
-        if precheck and mode == "strict" and equal_by_checksum(source, target, tie):
-            continue
         parts.append(row_findings(t, source, target, mode, tie))
     parts.append(spark.createDataFrame(meta, COPY_FINDING_SCHEMA))
     return reduce(DataFrame.unionByName, parts)

@@ -13,9 +13,12 @@ The catalog of tables and columns is itself a DataFrame: the database's
 
 from __future__ import annotations
 
+import os
+import posixpath
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -37,6 +40,9 @@ class Endpoint:
     pattern: str = "{table}"
     options: tuple = field(default_factory=tuple)
     schema: str | None = None
+    #: For JDBC: pairs of a table and its range-partition options (``partitionColumn``,
+    #: ``lowerBound``, ``upperBound``, ``numPartitions``), used whenever the table is read.
+    partitioning: tuple = field(default_factory=tuple)
 
     # -- locations ---------------------------------------------------------
     def location(self, table: str) -> str:
@@ -52,7 +58,7 @@ class Endpoint:
     def identity(self, table: str) -> str:
         """A string naming the stored table; equal identities are the same table."""
         if self.format in FILE_FORMATS:
-            return "file:" + _normalise_path(self.location(table))
+            return _resolved_path(self.location(table))
         if self.format == "jdbc":
             url = dict(self.options).get("url", self.root)
             return f"jdbc:{url}|{self.location(table).lower()}"
@@ -63,6 +69,8 @@ class Endpoint:
         r = spark.read.options(**dict(self.options))
         if self.format == "jdbc":
             r = r.format("jdbc").option("url", dict(self.options).get("url", self.root))
+            if "preferTimestampNTZ" not in dict(self.options):
+                r = r.option("preferTimestampNTZ", "true")
         return r
 
     def read(self, spark: SparkSession, table: str, partitioning: dict | None = None, schema=None) -> DataFrame:
@@ -78,7 +86,7 @@ class Endpoint:
             r = self.reader(spark).option("dbtable", self.location(table))
             if schema is not None:
                 r = r.option("customSchema", ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields))
-            for k, v in (partitioning or {}).items():
+            for k, v in (partitioning or dict(self.partitioning).get(table, {})).items():
                 r = r.option(k, str(v))
             return r.load()
         return spark.table(self.location(table))
@@ -108,10 +116,10 @@ class Endpoint:
             return True
         except AnalysisException:
             return False
-        except Exception as exc:  # JDBC reports a missing table as a driver error
-            if self.format == "jdbc":
+        except Py4JJavaError as error:
+            if self.format == "jdbc" and _is_missing_table(error.java_exception):
                 return False
-            raise exc
+            raise
 
     # -- writing -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
@@ -134,26 +142,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _normalise_path(path: str) -> str:
-    """A comparable form of a location: scheme kept, local paths made absolute,
-    ``.``/``..`` and repeated or trailing slashes removed."""
-    import os
-    import posixpath
+def _resolved_path(path: str) -> str:
+    """One spelling for each stored file or folder: default file system filled in, ``.`` and
+    ``..`` removed, and symbolic links of local paths followed."""
+    context = SparkSession.active().sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    whole = files.makeQualified(target).toUri()
+    location = posixpath.normpath(whole.getPath())
+    if whole.getScheme() == "file":
+        location = os.path.realpath(location)
+    return f"{whole.getScheme()}://{whole.getAuthority() or ''}{location}"
 
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        authority, _, tail = rest.partition("/")
-        return f"{scheme.lower()}://{authority}{posixpath.normpath('/' + tail)}".rstrip("/")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + os.path.normpath(os.path.abspath(path))
 
+# SQLSTATE codes by which databases report a table that does not exist.
+MISSING_TABLE_STATES = ("42S02", "42P01", "42X05", "42704")
 
-def refuse_same_table(src: Endpoint, dst: Endpoint, tables) -> None:
-    """Copying a table onto itself would empty it: refuse before any write."""
-    for t in tables:
-        if src.identity(t) == dst.identity(t):
-            raise EndpointError(f"target of table {t!r} is the source itself")
+
+def _is_missing_table(error) -> bool:
+    """Whether a Java exception, or one that caused it, says that a table does not exist."""
+    while error is not None:
+        if "SQL" in error.getClass().getSimpleName():
+            return error.getSQLState() in MISSING_TABLE_STATES
+        error = error.getCause()
+    return False
+
+
+def refuse_overwriting_sources(src: Endpoint, dst: Endpoint, tables, sources=None) -> None:
+    """Refuse, before any write, targets that lie where a source table does.
+
+    Every target of ``tables``, and the manifest's place, is compared with every table of
+    ``sources`` (by default ``tables``): a copy of one table could otherwise replace another."""
+    places = {src.identity(t): t for t in {*tables, *(sources or ())}}
+    for t in [*tables, MANIFEST_TABLE]:
+        place = dst.identity(t)
+        for source, name in places.items():
+            if place == source or place.startswith(f"{source}/") or source.startswith(f"{place}/"):
+                raise EndpointError(f"the target of {t!r} is the source table {name!r}")
 
 
 def refuse_manifest_clash(tables) -> None:
@@ -168,11 +193,12 @@ def refuse_manifest_clash(tables) -> None:
 
 CATALOG_SCHEMA = "table_schema string, table_name string, table_type string"
 # Table catalog query of databases that offer the standard information schema.
-INFORMATION_SCHEMA_TABLES = "select table_schema, table_name, table_type from information_schema.tables"
+INFORMATION_SCHEMA_TABLES = "select * from information_schema.tables"
 
 
 def discover_catalog(spark: SparkSession, endpoint: Endpoint, schema: str) -> DataFrame:
-    """The endpoint's table catalog as ``(table_schema, table_name, table_type)``.
+    """The endpoint's table catalog: ``table_schema``, ``table_name``, ``table_type`` and, from
+    a database, every other column that it lists.
 
     JDBC endpoints ask the database (option ``catalogQuery`` overrides the
     standard information-schema query, e.g. for databases that list tables
@@ -188,7 +214,7 @@ def discover_catalog(spark: SparkSession, endpoint: Endpoint, schema: str) -> Da
             .option("url", opts.get("url", endpoint.root))
             .option("query", query)
             .load()
-            .select(*[F.col(c).cast("string").alias(c) for c in ("table_schema", "table_name", "table_type")])
+            .transform(lambda rows: rows.toDF(*[name.lower() for name in rows.columns]))
         )
     if endpoint.format == "catalog":
         rows = [
@@ -285,19 +311,14 @@ def declared_schema(columns: DataFrame, schema: str, table: str):
 
 
 def scan_table(
-    spark: SparkSession, src: Endpoint, table: str, min_partitions: int | None = None, schema=None
+    spark: SparkSession, src: Endpoint, table: str, schema=None
 ) -> DataFrame:
     """Read a whole table, every row kept, with its declared ``schema`` when given
     (see :func:`declared_schema`).
 
-    File sources split by row group on their own.  A source that yields fewer
-    than ``min_partitions`` splits (a single-row-group file, an unpartitioned JDBC
-    read) is spread round-robin so later stages still run in parallel.
+    File sources are split by Spark, JDBC tables by the endpoint's ``partitioning``.
     """
-    df = src.read(spark, table, schema=schema)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+    return src.read(spark, table, schema=schema)
 
 
 def range_predicates(column: str, lower, upper, num_partitions: int):
@@ -392,7 +413,7 @@ def copy_table(spark: SparkSession, df: DataFrame, src: Endpoint, dst: Endpoint,
     Refuses, before writing, a target that is the source itself (an overwrite would
     truncate the table it reads).  Returns the target read back.
     """
-    refuse_same_table(src, dst, [table])
+    refuse_overwriting_sources(src, dst, [table])
     dst.write(df, table, mode="overwrite")
     return dst.read(spark, table)
 

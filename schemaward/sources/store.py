@@ -126,7 +126,7 @@ def histogram_lookup(spark: SparkSession, store, collection: str, column: str, r
     return select_runs(docs, run).where(F.col("columnName") == F.lit(column))
 
 
-COUNT_TEXT = r"^[0-9]+$"
+COUNT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_count(text: F.Column) -> F.Column:

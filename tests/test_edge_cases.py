@@ -155,7 +155,7 @@ def test_render_forms(spark):
         ("00ff", "binary", bytearray(b"\x00\xff")),
         ("0f0", "binary", None),
         ("54521.0", "decimal(12,2)", Decimal("54521.00")),
-        ("1e3", "decimal(12,2)", None),
+        ("1e3", "decimal(12,2)", Decimal("1000.00")),
         ("2021-02-30", "date", None),
     ],
 )
@@ -287,20 +287,6 @@ def test_migration_then_verification_is_clean(spark, scratch):
     assert docs.where("collection = 'empty'").count() == 11
 
 
-def test_precheck_gives_the_same_findings(spark, scratch):
-    src = ep.Endpoint(f"{scratch}/src", "parquet", "{table}")
-    dst = ep.Endpoint(f"{scratch}/dst", "parquet", "{table}")
-    for t, (a, b) in {
-        "same": ([(1, "a"), (2, "b")], [(2, "b"), (1, "a")]),
-        "drift": ([(1, "a"), (2, "b")], [(1, "a"), (2, "c")]),
-    }.items():
-        spark.createDataFrame(a, "id long, s string").write.parquet(src.location(t))
-        spark.createDataFrame(b, "id long, s string").write.parquet(dst.location(t))
-    plain = sorted(map(tuple, verify.verify_copy(spark, src, dst, ["same", "drift"]).collect()), key=repr)
-    fast = sorted(map(tuple, verify.verify_copy(spark, src, dst, ["same", "drift"], precheck=True).collect()), key=repr)
-    assert plain == fast and len(plain) == 2
-
-
 def test_discover_catalog_of_a_folder_and_a_catalog(spark, scratch):
     folder = ep.Endpoint(scratch, "parquet", "{table}.parquet")
     for t in ("alpha", "beta"):

@@ -230,15 +230,6 @@ def test_drift_agrees_with_recount_and_totals(spark, data_root, folder):
         assert change[(t, c)] == rows[t] - total
 
 
-@pytest.mark.parametrize("mode", ["strict", "compat"])
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_wide_table_plan_equals_per_column_plan(spark, data_root, folder, mode):
-    staff = warehouse.read(spark, os.path.join(data_root, folder), "staff")
-    union = histograms.table_histograms(staff, mode, plan="union").collect()
-    unpivot = histograms.table_histograms(staff, mode, plan="unpivot").collect()
-    assert Counter(map(tuple, union)) == Counter(map(tuple, unpivot))
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_legacy_copy_check_matches_a_plain_diff(spark, data_root, folder):
     path = os.path.join(data_root, folder)
