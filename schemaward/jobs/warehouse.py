@@ -20,6 +20,7 @@ from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
 from schemaward.operators import checks, diff, histograms, profile
 from schemaward.plans import migrate, phases, verify
+from schemaward.sources import dump
 from schemaward.sources import endpoints as ep
 from schemaward.session import checkpoint_root
 from schemaward.sources import store as st
@@ -432,6 +433,11 @@ def check_copy_schema(spark, data_dir):
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
 
 
+def load_table_dump(spark, data_dir):
+    """Rows of the time-clock table from its text dump; lines that do not fit are set aside."""
+    return dump.load_clock_dump(read(spark, data_dir, "clock_dump"), work_dir(spark, "unfit-lines"))
+
+
 def _histogram_findings(spark, data_dir, run="latest", mode="strict"):
     """Findings of the histogram check for one run choice and mode."""
     return verify.verify_histograms(spark, source(data_dir), docs(spark, data_dir), source_tables(spark, data_dir), run, mode)
