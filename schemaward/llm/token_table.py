@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,7 @@ from schemaward.llm.words import SPLIT_PATTERN, WordCache
 #: Token ids are kept in 16 bits, which halves what is written and shuffled.
 STORED = np.dtype("<u2")
 #: Words whose ids a Python worker remembers.
-MAX_WORDS = 150_000
+MAX_WORDS = 250_000
 
 
 class DocumentTokens:
@@ -29,7 +30,7 @@ class DocumentTokens:
         )
         self._end = np.array([end_id], "<i4").tobytes()
         self._words = WordCache(
-            lambda text: np.array(encoding.encode_ordinary(text), "<i4").tobytes(), MAX_WORDS
+            lambda text: array("i", encoding.encode_ordinary(text)).tobytes(), MAX_WORDS
         )
 
     def ids(self, text: str | None) -> np.ndarray:

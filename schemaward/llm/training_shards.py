@@ -115,7 +115,7 @@ def write_training_order(
     filled with zeros.  ``folder`` is a path or URI that all machines share.  A shard is
     written under a name of its own and then renamed, so a repeated task does no harm.  Without
     sequences only the manifest is written."""
-    kept = write_intermediate(sequences, level=9)
+    kept = write_intermediate(sequences, level=6)
     # One row per part, however many sequences there are.
     sizes = kept.groupBy("part").agg(F.count("*").alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
