@@ -3,7 +3,8 @@
 The directory holds one Parquet table per name: the source schema's tables
 (``staff.parquet``), their earlier copies in the target schema
 (``staff_copy.parquet``), the database catalog (``schema_tables``,
-``schema_columns``) and the histogram store (``histogram_docs``).  Every job takes
+``schema_columns``), the histogram store (``histogram_docs``) and a store grown over many
+runs (``histogram_archive``).  Every job takes
 ``(spark, data_dir)`` and returns a DataFrame; jobs that write take their output
 locations from :func:`work_dir`, a fresh folder under the session's checkpoint
 directory.
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
-from schemaward.operators import checks, diff, histograms, profile
-from schemaward.plans import migrate, phases, verify
+from schemaward.operators import archive, checks, diff, histograms, keys, profile, targets
+from schemaward.plans import migrate, phases, repair, verify
 from schemaward.sources import dump
 from schemaward.sources import endpoints as ep
 from schemaward.session import checkpoint_root
 from schemaward.sources import store as st
 
-SOURCE_SCHEMA = "hr"
+SOURCE_SCHEMA, TARGET_SCHEMA = "hr", "hr_copy"
 # Source tables and the name of each one's copy in the target schema.
 COPY_OF = {"staff": "staff_copy", "salary_history": "salary_history_copy"}
 
@@ -181,6 +182,22 @@ def histogram_bad_entries(spark, data_dir):
     )
 
 
+def _archive(spark, data_dir):
+    """Every document of the store grown over many runs."""
+    return st.scan_store(spark, f"{data_dir.rstrip('/')}/histogram_archive.parquet")
+
+
+def compact_histogram_store(spark, data_dir):
+    """The archived runs rewritten with every value of a column once; unusable counts set aside."""
+    out = work_dir(spark, "compacted")
+    return archive.compact_histogram_store(_archive(spark, data_dir), f"{out}/store", f"{out}/faulty-entries")
+
+
+def histogram_timeline(spark, data_dir):
+    """How far each archived column's distribution moved since the run before."""
+    return archive.histogram_timeline(_archive(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Fingerprints and diffs
 # ---------------------------------------------------------------------------
@@ -433,6 +450,25 @@ def check_copy_schema(spark, data_dir):
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
 
 
+def repair_copy(spark, data_dir):
+    """Each earlier copy brought back in line with its source, in a new folder."""
+    repaired = ep.Endpoint(work_dir(spark, "repaired"), "parquet", "{table}")
+    return repair.repair_copy(spark, source(data_dir), copies(data_dir), repaired, source_tables(spark, data_dir))
+
+
+def preflight_target_types(spark, data_dir):
+    """Source values that the target's column types cannot hold unchanged."""
+    columns = read(spark, data_dir, "schema_columns")
+    return targets.preflight_target_types(spark, source(data_dir), columns, SOURCE_SCHEMA, TARGET_SCHEMA)
+
+
+def check_target_constraints(spark, data_dir):
+    """Copied rows that break the constraints of the source schema."""
+    columns = read(spark, data_dir, "schema_columns")
+    offending = work_dir(spark, "offending-rows")
+    return targets.check_target_constraints(spark, copies(data_dir), columns, SOURCE_SCHEMA, offending)
+
+
 def load_table_dump(spark, data_dir):
     """Rows of the time-clock table from its text dump; lines that do not fit are set aside."""
     return dump.load_clock_dump(read(spark, data_dir, "clock_dump"), work_dir(spark, "unfit-lines"))
@@ -489,6 +525,11 @@ def column_profile_summary(spark, data_dir):
     return profile.column_profile_summary(spark, frames(spark, data_dir))
 
 
+def foreign_key_candidates(spark, data_dir):
+    """Source columns that share values with a key, and how many rows point nowhere."""
+    return keys.foreign_key_candidates(spark, frames(spark, data_dir))
+
+
 def approx_column_sizes(spark, data_dir):
     """Cheap estimates of distinct values and text size per column, to plan chunking."""
     return profile.approx_column_sizes(frames(spark, data_dir, ["staff", "salary_history"]))
