@@ -24,6 +24,7 @@ from schemaward.functions.values import (
     strict_key_of_text,
 )
 from schemaward.operators.histograms import schema_histograms
+from schemaward.session import write_intermediate
 from schemaward.sources.endpoints import columns_frame
 from schemaward.sources.store import (
     COUNT_TEXT,
@@ -62,7 +63,10 @@ def source_keys(spark: SparkSession, tables: dict) -> DataFrame:
     return hist.select("table_name", "column_name", strict_key_of_text(F.col("value")).alias("key"), "count")
 
 
-def _run_documents(docs: DataFrame, tables, run: str) -> DataFrame:
+def _run_documents(docs: DataFrame, tables, run: str | None) -> DataFrame:
+    """The distinct documents of each table's chosen run; with ``run`` None, ``docs`` are these."""
+    if run is None:
+        return docs
     docs = docs.where(F.col("collection").isin(list(tables)))
     return distinct_documents(select_runs(docs, run))
 
@@ -91,7 +95,7 @@ def documented_frames(docs: DataFrame, tables: dict, run: str | None = "latest")
     return out
 
 
-def stored_values(docs: DataFrame, tables, run: str = "latest") -> DataFrame:
+def stored_values(docs: DataFrame, tables, run: str | None = "latest") -> DataFrame:
     """Per table, column and stored value text of the chosen run: the summed count
     (NULL when any summed count is not an integer) and whether it is the NULL marker."""
     entries = histogram_entries(_run_documents(docs, tables, run))
@@ -118,7 +122,7 @@ def _with_keys(spark: SparkSession, stored: DataFrame, tables: dict) -> DataFram
     return typed.withColumn("key", key)
 
 
-def value_recount(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
+def value_recount(spark: SparkSession, tables: dict, docs: DataFrame, run: str | None = "latest") -> DataFrame:
     """For each stored value text of each table's chosen run: ``stored_count`` and
     ``source_count``, the current rows it stands for (0 when none match or the text
     does not parse)."""
@@ -174,7 +178,7 @@ def histogram_drift(spark: SparkSession, tables: dict, docs: DataFrame, run: str
     )
 
 
-def check_histogram_counts(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
+def check_histogram_counts(spark: SparkSession, tables: dict, docs: DataFrame, run: str | None = "latest") -> DataFrame:
     """``count_mismatch`` for every stored value whose count differs from a recount."""
     rc = value_recount(spark, tables, docs, run)
     return rc.where(~F.col("stored_count").eqNullSafe(F.col("source_count"))).select(
@@ -199,7 +203,7 @@ def _doc_total() -> F.Column:
     )
 
 
-def check_histogram_totals(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
+def check_histogram_totals(spark: SparkSession, tables: dict, docs: DataFrame, run: str | None = "latest") -> DataFrame:
     """``total_mismatch`` for each documented column whose stored counts do not add
     up to the table's row count.  Empty documents add 0."""
     run_docs = _run_documents(docs, list(tables), run)
@@ -224,10 +228,10 @@ def check_histogram_totals(spark: SparkSession, tables: dict, docs: DataFrame, r
     )
 
 
-def check_histogram_missing(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
+def check_histogram_missing(spark: SparkSession, tables: dict, docs: DataFrame, run: str | None = "latest") -> DataFrame:
     """``missing_histogram`` for each source column with no document in its table's
     chosen run; documents for unknown names are ignored."""
-    chosen = select_runs(docs.where(F.col("collection").isin(list(tables))), run)
+    chosen = docs if run is None else select_runs(docs.where(F.col("collection").isin(list(tables))), run)
     have = chosen.select(F.col("collection").alias("table_name"), F.col("columnName").alias("column_name")).distinct()
     cols = _typed_columns(spark, tables)
     missing = cols.join(have, ["table_name", "column_name"], "left_anti")
@@ -242,11 +246,13 @@ def check_histogram_missing(spark: SparkSession, tables: dict, docs: DataFrame,
 
 
 def verify_histogram_findings(spark: SparkSession, tables: dict, docs: DataFrame, run: str = "latest") -> DataFrame:
-    """All three checks for each source table's chosen run, as one findings frame."""
+    """All three checks for each source table's chosen run, as one findings frame.
+
+    The run's documents are picked and written once, and feed all three."""
+    chosen = write_intermediate(_run_documents(docs, list(tables), run))
     parts = [
-        check_histogram_counts(spark, tables, docs, run),
-        check_histogram_totals(spark, tables, docs, run),
-        check_histogram_missing(spark, tables, docs, run),
+        check(spark, tables, chosen, None)
+        for check in (check_histogram_counts, check_histogram_totals, check_histogram_missing)
     ]
     return reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in parts])
 
@@ -256,7 +262,7 @@ def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: Da
     and chunks; each entry recounted on its own, ``null`` selecting the NULL rows;
     the document's total against the row count; columns without documents."""
     names = list(tables)
-    first = earliest_documents(docs.where(F.col("collection").isin(names)))
+    first = write_intermediate(earliest_documents(docs.where(F.col("collection").isin(names))))
     cols = _typed_columns(spark, tables)
     types = _types_of({n: df.schema for n, df in tables.items()})
     known = first.join(
@@ -273,7 +279,7 @@ def verify_histogram_findings_compat(spark: SparkSession, tables: dict, docs: Da
     keyed = entries.select(
         F.col("collection").alias("table_name"), "column_name", "value", F.col("count").alias("stored_count"), key.alias("key")
     )
-    src = source_keys(spark, documented_frames(docs, tables, None)).withColumnRenamed("count", "source_count")
+    src = source_keys(spark, documented_frames(first, tables, None)).withColumnRenamed("count", "source_count")
     counts = (
         keyed.join(src, ["table_name", "column_name", "key"], "left")
         .select(
