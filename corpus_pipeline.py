@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schemaward.llm.quality import quality_column
 from schemaward.llm.queries import packed_pieces
-from schemaward.llm.secret_scan import redact_column, secrets_column
+from schemaward.llm.secret_scan import redaction_column
 from schemaward.llm.simhash import keep_one_of_each
 from schemaward.session import write_intermediate
 
@@ -27,15 +27,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in texts, and count the characters of changed texts anew."""
-    spans = secrets_column(F.col("text"))
-    found = docs.select(F.struct("*").alias("document"), spans.alias("spans"))
-    text = F.col("document.text")
-    changed = F.size("spans") > 0
-    clean = found.select(
-        "document", changed.alias("changed"), F.when(changed, redact_column(text, F.col("spans"))).otherwise(text).alias("clean")
-    )
-    new = {"text": F.col("clean"), "n_chars": F.when(F.col("changed"), F.length("clean").cast("long")).otherwise(F.col("document.n_chars"))}
-    return clean.select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
+    found = docs.select(F.struct("*").alias("document"), redaction_column(F.col("text")).alias("redacted"))
+    new = {
+        "text": F.coalesce("redacted", "document.text"),
+        "n_chars": F.coalesce(F.length("redacted").cast("long"), "document.n_chars"),
+    }
+    return found.select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

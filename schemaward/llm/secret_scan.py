@@ -65,6 +65,21 @@ def secrets_column(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return scan(text)
 
 
+def redaction_column(text: Column, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> Column:
+    """Texts that hold secrets, with ``mark`` in their place; null for all other texts.
+
+    Searches and redacts in one step, so that texts go to Python once and a task needs a
+    single Python worker."""
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        plain = [t.as_py() or "" for t in texts]
+        found = find_secrets(plain, rules)
+        return pa.array([_without(t, spans, mark) if spans else None for t, spans in zip(plain, found)], pa.string())
+
+    return redact(text)
+
+
 def redact_column(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """Texts with ``mark`` in place of each stretch covered by spans; null stays null."""
 
