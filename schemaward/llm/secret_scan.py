@@ -28,6 +28,18 @@ class Rule:
     least: int = 0
 
 
+#: White space and line breaks in a key: plain, escaped, or between the quoted parts of a string
+#: in source code.
+_BREAK = r"""\s|\\+[nr]|["'][\s+]*+["']"""
+#: From the first line of a key to its own last line, whatever lies between.  Where that line
+#: is missing, header lines and then key characters.
+PRIVATE_KEY = (
+    r"-----BEGIN ((?:[A-Z]+ )?)PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----|----END \1PRIVATE KEY-----))*+"
+    r"-----END \1PRIVATE KEY-----"
+    rf"|(?:(?:{_BREAK})++[A-Za-z][A-Za-z0-9-]*+:(?:[^\n\\-]|-(?!----))*+)*+(?:[A-Za-z0-9+/=]|{_BREAK})*+)"
+)
+
 #: Kinds of secrets, in the order in which spans with one start are listed.
 RULES = (
     Rule(
@@ -42,10 +54,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule(
-        "private_key",
-        r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
