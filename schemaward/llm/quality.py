@@ -17,14 +17,24 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Compressed size by original size: lowest and highest accepted ratio up to a length in
-#: bytes.  Texts of under 256 bytes have too little to go by for an upper limit.
+#: Compressed size by original size: lowest and highest accepted ratio up to a length in bytes.
+#: The upper limits lie between clean prose in English, French, German and Spanish and words of
+#: random letters and digits; from 3 KB on they also lie below words of random small letters.
+#: Under 128 bytes neither compresses enough to tell them apart.
 BANDS = (
-    (256, 0.40, float("inf")),
-    (1_024, 0.32, 0.95),
-    (4_096, 0.26, 0.85),
-    (16_384, 0.22, 0.80),
-    (float("inf"), 0.18, 0.75),
+    (128, 0.40, float("inf")),
+    (160, 0.40, 0.94),
+    (192, 0.40, 0.91),
+    (256, 0.40, 0.89),
+    (384, 0.32, 0.83),
+    (512, 0.32, 0.80),
+    (768, 0.32, 0.76),
+    (1_024, 0.32, 0.74),
+    (2_048, 0.26, 0.69),
+    (3_072, 0.26, 0.64),
+    (4_096, 0.26, 0.57),
+    (16_384, 0.22, 0.57),
+    (float("inf"), 0.18, 0.55),
 )
 #: Bytes of a chunk, and the share of chunks outside their band that rejects a text.
 CHUNK, BAD_CHUNKS = 4_096, 0.5
