@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from importlib.resources import files
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,10 @@ BOILERPLATE_WORDS = frozenset(
     social sponsor sponsored sponsors subscribe subscription toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+#: Marks that also occur on elements around a whole page: a form, these words, and names that say
+#: what an element holds or how it looks, as in "with-sidebar".
+LOOSE_WORDS = frozenset("form header widget".split())
+WRAPPER_WORDS = frozenset("active enabled fixed has layout no open sticky visible with without".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -56,6 +62,17 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Around(NamedTuple):
+    """An open element, and what it and those around it are marked as.
+
+    ``loose`` numbers the elements with a loose boilerplate mark, up to the nearest article."""
+
+    tag: str
+    boilerplate: bool
+    content: bool
+    loose: tuple[int, ...]
+
+
 def main_text_column(page: Column) -> Column:
     """The main text of whole HTML pages, one line per block, in page order.
 
@@ -96,8 +113,8 @@ def _features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text, words, words in links, and whether inside boilerplate and content, per block."""
-    blocks: list[tuple[str, int, int, bool, bool]] = []
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    blocks: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = []
+    around: list[Around] = [Around("", False, False, ())]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -127,31 +144,55 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if token["end"]:
                 _leave(around, tag)
             else:
-                _enter(around, tag, token["rest"])
+                _enter(around, tag, token["rest"], at)
     parts.append(page[at:])
     finish()
-    return blocks
+    wrappers = _wrappers(blocks)
+    return [(*block, firm or not wrappers.issuperset(loose), content) for *block, firm, content, loose in blocks]
 
 
-def _enter(around: list[tuple[str, bool, bool]], tag: str, attributes: str) -> None:
+def _wrappers(blocks: list[tuple[str, int, int, bool, bool, tuple[int, ...]]]) -> set[int]:
+    """Loosely marked elements that hold most of the page's text, and all of its content."""
+    open_blocks = [(words, content, loose) for _, words, _, firm, content, loose in blocks if not firm]
+    held, held_content = Counter(), Counter()
+    for words, content, loose in open_blocks:
+        for element in loose:
+            held[element] += words
+            held_content[element] += content
+    most = sum(words for words, *_ in open_blocks) / 2
+    all_content = sum(content for _, content, _ in open_blocks)
+    return {element for element, words in held.items() if words > most and held_content[element] == all_content}
+
+
+def _enter(around: list[Around], tag: str, attributes: str, number: int) -> None:
     """Note an element and what it and those around it are marked as."""
     if tag in UNNESTED:
         return
-    _, boilerplate, content = around[-1]
-    marks = {
-        word.lower() for value in _MARKS.findall(attributes) for word in _WORD.findall(" ".join(value))
-    }
+    _, boilerplate, content, loose = around[-1]
+    names = [
+        {word.lower() for word in _WORD.findall(name)}
+        for value in _MARKS.findall(attributes)
+        for name in " ".join(value).split()
+    ]
+    marks = set().union(*names)
+    if tag in CONTENT_TAGS:
+        loose = ()
     if tag not in ("html", "body", "main"):
         # An article's own header holds its title.
         own = tag in BOILERPLATE_TAGS and not (tag == "header" and content)
-        boilerplate = boilerplate or own or bool(marks & BOILERPLATE_WORDS and tag != "header")
+        if tag != "header" and marks & BOILERPLATE_WORDS or own:
+            firm = set().union(*(words for words in names if not words & WRAPPER_WORDS)) & BOILERPLATE_WORDS
+            if own and tag != "form" or firm - LOOSE_WORDS:
+                boilerplate = True
+            else:
+                loose = (*loose, number)
     content = content or tag in CONTENT_TAGS or bool(marks & CONTENT_WORDS)
-    around.append((tag, boilerplate, content))
+    around.append(Around(tag, boilerplate, content, loose))
 
 
-def _leave(around: list[tuple[str, bool, bool]], tag: str) -> None:
+def _leave(around: list[Around], tag: str) -> None:
     """Close the innermost open element of this kind with all inside it; ignore strays."""
     for i in range(len(around) - 1, 0, -1):
-        if around[i][0] == tag:
+        if around[i].tag == tag:
             del around[i:]
             return
