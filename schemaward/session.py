@@ -36,22 +36,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder under the checkpoint directory.
+
+    It stays as long as the driver runs, since results may still read it, and is removed
+    when the driver ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
 def write_intermediate(df: DataFrame, level: int = 3) -> DataFrame:
-    """Write ``df`` once as compressed Parquet under the checkpoint directory and read it back.
+    """Write ``df`` once as compressed Parquet to a temporary folder and read it back.
 
     For intermediate results with large values, which ``checkpoint()`` would store
-    uncompressed; a higher ``level`` takes less disk and more time.  The folder stays as long as the driver runs, since results may still
-    read it, and is removed when the driver ends."""
+    uncompressed; a higher ``level`` takes less disk and more time."""
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/intermediate-{uuid.uuid4().hex}"
-    atexit.register(_remove, spark, path)
+    path = temporary_folder(spark, "intermediate")
     writer = df.write.option("compression", "zstd")
     writer.option("parquet.compression.codec.zstd.level", level).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder made by ``write_intermediate``; a stopped session leaves it."""
+    """Remove a folder made by ``temporary_folder``; a stopped session leaves it."""
     context = spark.sparkContext
     if context._jsc is None:
         return
