@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from schemaward.llm import (
     byte_bpe,
+    exact_dedup,
     html_text,
     packing,
     quality,
@@ -22,7 +23,7 @@ from schemaward.llm import (
     url_filter,
     vector_search,
 )
-from schemaward.session import checkpoint_root
+from schemaward.session import checkpoint_root, temporary_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -150,3 +151,15 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     return training_shards.write_training_order(
         sequences, target, length=2048, key=20, slots_per_shard=4096
     )
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents whose texts are equal but for the case of A-Z, and which of them stay.
+
+    They are the first batch of a new digest index in a temporary folder."""
+    index = exact_dedup.open_index(spark, f"digests_{uuid4().hex}", temporary_folder(spark, "digest-index"))
+    decided = exact_dedup.deduplicate(index, _table(spark, folder, "documents"))
+    spark.sql(f"drop table {index}")  # the files stay for the result
+    return decided.select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
