@@ -54,7 +54,8 @@ def hard_negatives(
     exceed 64 bits.  A repeated anchor has each of its results as often as it occurs.  An
     empty table gives no rows."""
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = vectors.select(
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = vectors.where(finite).select(
         F.col(key).cast("long").alias("vec_id"), F.col(label).alias("label"), scaled.alias("vector"), is_anchor.alias("is_anchor")
     ).where(
         "vec_id is not null and label is not null"
