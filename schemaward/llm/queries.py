@@ -142,6 +142,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as sequences of 2,048 tokens in a random training order.
 
+    The last sequence of a part is filled with 50256, the id that the vocabulary leaves free.
     Shards of 4,096 sequences go to a new folder under the checkpoint directory; the result
     says where each sequence lies."""
     vocabulary = _vocabulary(spark, "byte_bpe_50k.tiktoken")
@@ -149,7 +150,7 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     sequences = training_shards.token_sequences(documents, vocabulary, end_id=1, length=2048)
     target = f"{checkpoint_root(spark).rstrip('/')}/training-order-{uuid4().hex}"
     return training_shards.write_training_order(
-        sequences, target, length=2048, key=20, slots_per_shard=4096
+        sequences, target, length=2048, key=20, slots_per_shard=4096, padding_id=50_256
     )
 
 

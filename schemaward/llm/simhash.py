@@ -101,11 +101,11 @@ def near_duplicates(
 def keep_one_of_each(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with only the first row of each group of near duplicates.
 
-    All columns stay as they are.  Rows are told apart by their place in the table, so keys
-    may be null or repeated; ``documents`` must come in the same order when read again, as
-    stored tables do."""
-    numbered = documents.select(
-        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")
+    All columns stay as they are.  Rows are told apart by a number of their own, so keys may
+    be null or repeated.  The numbers are written together with the documents: given anew at
+    every read, they would depend on how the table is split."""
+    numbered = write_intermediate(
+        documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
     )
     groups = near_duplicates(numbered.select("row", F.col("document")[text].alias("text")), key="row")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))

@@ -106,27 +106,31 @@ def _sequences(part: int, place: int, docs: list, ids: np.ndarray) -> pa.RecordB
 
 
 def write_training_order(
-    sequences: DataFrame, folder: str, length: int, key: int, slots_per_shard: int
+    sequences: DataFrame, folder: str, length: int, key: int, slots_per_shard: int, padding_id: int
 ) -> DataFrame:
     """Write all ``sequences`` to shards under ``folder`` in the order chosen by ``key``.
 
     Returns one row per sequence with its ``slot``, ``shard``, ``byte_offset`` there,
     ``first_doc_id``, ``n_tokens`` and the CRC-32 of its stored bytes.  Shorter sequences are
-    filled with zeros.  ``folder`` is a path or URI that all machines share.  A shard is
-    written under a name of its own and then renamed, so a repeated task does no harm.  Without
-    sequences only the manifest is written."""
+    filled with ``padding_id``, an id that no token has; the manifest names it.  ``folder`` is a
+    path or URI that all machines share.  Each task writes a range of shards, each under a name
+    of its own that is then changed, so a repeated task does no harm.  Without sequences only
+    the manifest is written."""
     kept = write_intermediate(sequences, level=6)
     # One row per part, however many sequences there are.
     sizes = kept.groupBy("part").agg(F.count("*").alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     total = kept.count()
     stride = length * STORED.itemsize
+    padding = np.full(length, padding_id, STORED).tobytes()
+    shards = -(-total // slots_per_shard) or 1
+    tasks = min(shards, int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         kept.join(F.broadcast(before), "part")
         .withColumn("slot", slot_column(F.col("before") + F.col("place"), total, key))
         .withColumn("shard", F.expr(f"slot div {slots_per_shard}"))
         .select("shard", "slot", "first_doc_id", "n_tokens", _compressed("ids").alias("ids"))
-        .repartition("shard")
+        .repartitionById(tasks, F.expr(f"cast(shard * {tasks} div {shards} as int)"))
         .sortWithinPartitions("slot")
     )
 
@@ -141,7 +145,8 @@ def write_training_order(
                 if number != shard:
                     _finish(files, root, shard, attempt, out)
                     shard, out = number, files.open_output_stream(f"{root}/{_name(number)}.{attempt}")
-                record = decompress(ids.as_py()).ljust(stride, b"\0")
+                record = decompress(ids.as_py())
+                record += padding[len(record) :]
                 out.write(record)
                 checks.append(zlib.crc32(record))
             slots = batch.column("slot").to_numpy()
@@ -157,7 +162,8 @@ def write_training_order(
             )
         _finish(files, root, shard, attempt, out)
 
-    _write_manifest(folder, {"sequences": total, "length": length, "slots_per_shard": slots_per_shard, "key": key})
+    manifest = {"sequences": total, "length": length, "slots_per_shard": slots_per_shard, "key": key, "padding_id": padding_id}
+    _write_manifest(folder, manifest)
     schema = "slot long, shard long, byte_offset long, first_doc_id long, n_tokens int, crc32 long"
     return write_intermediate(ordered.mapInArrow(write, schema))
 
@@ -196,7 +202,7 @@ def _write_manifest(folder: str, manifest: dict) -> None:
 
 
 def read_training_order(folder: str, slot: int = 0) -> Iterator[np.ndarray]:
-    """Sequences from ``slot`` on in training order, read shard by shard."""
+    """Sequences from ``slot`` on in training order, without padding, read shard by shard."""
     files, root = _file_system(folder)
     with files.open_input_stream(f"{root}/{MANIFEST}") as file:
         manifest = json.loads(file.read())
@@ -206,5 +212,6 @@ def read_training_order(folder: str, slot: int = 0) -> Iterator[np.ndarray]:
         with files.open_input_file(f"{root}/{_name(shard)}") as file:
             file.seek(place * stride)
             while record := file.read(stride):
-                yield np.frombuffer(record, STORED)
+                ids = np.frombuffer(record, STORED)
+                yield ids[ids != manifest["padding_id"]]
                 slot += 1

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -52,14 +53,27 @@ def test_packing_places_every_token_once(spark, vocabulary):
 
 
 def test_training_order_reads_back_and_resumes(spark, vocabulary, scratch):
-    sequences = training_shards.token_sequences(_documents(spark).repartition(3), vocabulary, end_id=1, length=64)
-    index = training_shards.write_training_order(sequences, scratch, length=64, key=3, slots_per_shard=10)
-    rows = sorted(index.collect())
+    documents = _documents(spark).repartition(3)
+    sequences = training_shards.token_sequences(documents, vocabulary, end_id=1, length=64)
+    order = {"length": 64, "key": 3, "slots_per_shard": 10, "padding_id": 50_256}
+    rows = sorted(training_shards.write_training_order(sequences, scratch, **order).collect())
     read = list(training_shards.read_training_order(scratch))
     assert [r.slot for r in rows] == list(range(len(read)))
-    assert [r.crc32 for r in rows] == [zlib.crc32(x.tobytes()) for x in read]
+    assert [r.n_tokens for r in rows] == list(map(len, read))
+    padded = [np.append(x, np.full(64 - len(x), 50_256, x.dtype)) for x in read]
+    assert [r.crc32 for r in rows] == [zlib.crc32(x.tobytes()) for x in padded]
     resumed = next(training_shards.read_training_order(scratch, slot=23))
     assert (resumed == read[23]).all()
+    coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(vocabulary.value))
+    ids = Counter(i for r in documents.collect() for i in [*coder.encode(r.text or "").tolist(), 1])
+    assert Counter(np.concatenate(read).tolist()) == ids
+
+
+def test_training_order_without_sequences(spark, vocabulary, scratch):
+    sequences = training_shards.token_sequences(_documents(spark).limit(0), vocabulary, end_id=1, length=64)
+    order = {"length": 64, "key": 3, "slots_per_shard": 10, "padding_id": 50_256}
+    assert training_shards.write_training_order(sequences, scratch, **order).count() == 0
+    assert list(training_shards.read_training_order(scratch)) == []
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000])
@@ -107,6 +121,21 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_however_the_table_is_split(spark, scratch):
+    rows = [(i, f"text number {i % 300} of a small corpus {'x' * (i % 300)}", i) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, extra long").repartition(4).write.parquet(f"{scratch}/docs")
+    kept = simhash.keep_one_of_each(spark.read.parquet(f"{scratch}/docs"))
+    expected = {g.component_id for g in simhash.near_duplicates(spark.read.parquet(f"{scratch}/docs")).collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    try:
+        found = kept.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert len(found) == len(expected) and all(tuple(r) in set(rows) for r in found)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected_components(chain).collect()} == {0}
