@@ -22,6 +22,7 @@ from schemaward.functions.values import (
     FLOAT_TYPES,
     NULL_TEXT,
     TIMESTAMP_TYPES,
+    column,
     normalize_float,
     render_strict,
     round_to_second,
@@ -45,15 +46,15 @@ def comparison_projection(df: DataFrame, mode: str = "compat") -> DataFrame:
     """Row id (first column as text) followed by the compared values, unchanged."""
     first = df.columns[0]
     return df.select(
-        F.col(first).cast("string").alias(ROW_ID),
-        *[F.col(c) for c in compared_columns(df, mode)],
+        column(first).cast("string").alias(ROW_ID),
+        *[column(c) for c in compared_columns(df, mode)],
     )
 
 
 def _text(c: str, dtype: T.DataType, mode: str, tie: str) -> Column:
     """One value's text in the payload: strict text (NULL stays NULL) or Java's form
     (NULL as ``null``).  Timestamps are rounded to whole seconds first."""
-    value = F.col(c)
+    value = column(c)
     if mode == "strict":
         if isinstance(dtype, TIMESTAMP_TYPES):
             value = round_to_second(value, tie)
@@ -103,7 +104,7 @@ def payload_frame(
 def row_serialize(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
     """``row_id`` (first column as text) and the row's payload."""
     first = df.columns[0]
-    p = payload_frame(df, mode, tie, keep=[F.col(first).cast("string").alias(ROW_ID)])
+    p = payload_frame(df, mode, tie, keep=[column(first).cast("string").alias(ROW_ID)])
     return p.select(ROW_ID, F.col("_payload").alias("payload"))
 
 
@@ -179,6 +180,6 @@ def fingerprint_frame(
 def row_fingerprint(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
     """``row_id`` and ``fingerprint``: SHA-256 hex (strict) or the 64-bit polynomial (compat)."""
     first = df.columns[0]
-    f = fingerprint_frame(df, mode, tie, keep=[F.col(first).cast("string").alias(ROW_ID)])
+    f = fingerprint_frame(df, mode, tie, keep=[column(first).cast("string").alias(ROW_ID)])
     fp = digest_hex(F.col("_fp")) if mode == "strict" else F.col("_fp")
     return f.select(ROW_ID, fp.alias("fingerprint"))

@@ -27,8 +27,13 @@ FLOAT_TYPES = (T.FloatType, T.DoubleType)
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def normalize_float(c: Column | str, dtype: T.DataType) -> Column:
@@ -37,11 +42,22 @@ def normalize_float(c: Column | str, dtype: T.DataType) -> Column:
     return F.when(c == F.lit(0).cast(dtype), F.lit(0).cast(dtype)).otherwise(c)
 
 
+def utc_text(c: Column | str) -> Column:
+    """A point in time written in UTC with a closing ``Z``.
+
+    Local time would give two points the same text when clocks are set back."""
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.concat((epoch + F.make_dt_interval(zero, zero, zero, seconds)).cast("string"), F.lit("Z"))
+
+
 def render_strict(c: Column | str, dtype: T.DataType) -> Column:
     """Strict text form of a value of type ``dtype``; NULL stays NULL.
 
     Integers in plain digits, decimals with their scale, dates ``YYYY-MM-DD``,
-    timestamps ``YYYY-MM-DD HH:MM:SS[.fraction]`` without trailing zeros, booleans
+    timestamps ``YYYY-MM-DD HH:MM:SS[.fraction]`` without trailing zeros, those that name a
+    point in time in UTC and with a ``Z`` at the end, booleans
     ``true``/``false``, floats in shortest round-trip form, binary as upper-case hex,
     nested values as JSON, strings unchanged.
     """
@@ -52,6 +68,8 @@ def render_strict(c: Column | str, dtype: T.DataType) -> Column:
         return normalize_float(c, dtype).cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.hex(c)
+    if isinstance(dtype, T.TimestampType):
+        return utc_text(c)
     if isinstance(dtype, (T.ArrayType, T.StructType)):
         return F.to_json(c)
     if isinstance(dtype, T.MapType):
@@ -80,7 +98,7 @@ def render(c: Column | str, dtype: T.DataType, mode: str = "strict") -> Column:
 
 def render_values(df, mode: str = "strict"):
     """Every column of ``df`` as text in the given form, one output row per row."""
-    return df.select(*[render(F.col(f.name), f.dataType, mode).alias(f.name) for f in df.schema.fields])
+    return df.select(*[render(f.name, f.dataType, mode).alias(f.name) for f in df.schema.fields])
 
 
 # ---------------------------------------------------------------------------
@@ -112,9 +130,9 @@ def round_timestamps(df, tie: str = "down"):
     """Round every timestamp column of ``df`` to whole seconds; other columns unchanged."""
     return df.select(
         *[
-            round_to_second(F.col(f.name), tie).alias(f.name)
+            round_to_second(f.name, tie).alias(f.name)
             if isinstance(f.dataType, TIMESTAMP_TYPES)
-            else F.col(f.name)
+            else column(f.name)
             for f in df.schema.fields
         ]
     )
@@ -136,6 +154,7 @@ _FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _FLOAT_SPECIAL = ("NaN", "Infinity", "+Infinity", "-Infinity")
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})?"
 _HEX = r"^([0-9a-fA-F]{2})*\z"
 
 
@@ -145,7 +164,8 @@ def parse_typed(text: Column | str, dtype: T.DataType) -> Column:
     Integers are an optional sign and digits; decimals a number, an exponent allowed, taken
     at the column's scale; floats decimal text read at their own precision; dates
     ``YYYY-MM-DD``; timestamps ``YYYY-MM-DD HH:MM:SS`` with up to six fraction
-    digits; booleans ``true``/``false`` in any case or ``1``/``0``; binary an even
+    digits and, for points in time, ``Z`` or an offset (without one, the session's time
+    zone); booleans ``true``/``false`` in any case or ``1``/``0``; binary an even
     number of hex digits; strings unchanged.  The ``null`` marker is not handled
     here; see :func:`parse_status`.
     """
@@ -165,7 +185,8 @@ def parse_typed(text: Column | str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.when(t.rlike(_DATE), t.try_cast("date"))
     if isinstance(dtype, TIMESTAMP_TYPES):
-        return F.when(t.rlike(_TIMESTAMP), t.try_cast(dtype))
+        zoned = isinstance(dtype, T.TimestampType)
+        return F.when(t.rlike(_TIMESTAMP.replace(r"\z", rf"{_ZONE}\z") if zoned else _TIMESTAMP), t.try_cast(dtype))
     if isinstance(dtype, T.BinaryType):
         return F.when(t.rlike(_HEX), F.unhex(t))
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):

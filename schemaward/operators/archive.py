@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaward.operators.histograms import chunked_documents
+from schemaward.operators.histograms import chunked_documents, stored_bytes
 from schemaward.session import write_intermediate
 from schemaward.sources.store import distinct_documents, document_digest, store_documents, write_documents
 
@@ -64,10 +64,15 @@ def compact_histogram_store(
     counts = write_intermediate(merged_counts(docs))
 
     held = counts.where("sound > 0").select(*RUN_COLUMN, "value", "count")
-    chunks = chunked_documents(held, columns.select(*RUN_COLUMN), document_bytes, RUN_COLUMN, materialize_input=False)
+    size = stored_bytes(F.col("value"), F.col("count"))
+    chunks = chunked_documents(
+        held, columns.select(*RUN_COLUMN), document_bytes, RUN_COLUMN, materialize_input=False, size=size
+    )
     formats = columns.select("collection", "run_id", F.col("column_name").alias("columnName"), "text_format")
     compacted = store_documents(chunks, F.col("run_id")).drop("text_format")
-    write_documents(compacted.join(formats, ["collection", "run_id", "columnName"]), store)
+    whole = compacted.join(formats, ["collection", "run_id", "columnName"])
+    # Each run's documents go to few files.
+    write_documents(whole.repartition("collection", "run_id", "chunk"), store)
 
     with_faults = docs.where(F.exists("entryHistograms", lambda e: ~_is_sound(e["count"])))
     distinct_documents(with_faults).select(

@@ -19,13 +19,14 @@ from schemaward.functions.fingerprint import (
     fingerprint_frame,
     payload_frame,
 )
+from schemaward.functions.values import column
 
 FINDING_SCHEMA = "table_name string, kind string, row_id string, surplus long"
 
 
 def _fingerprinted(df: DataFrame, mode: str, tie: str, columns=None) -> DataFrame:
     first = df.columns[0]
-    return fingerprint_frame(df, mode, tie, columns, keep=[F.col(first).alias("_id")])
+    return fingerprint_frame(df, mode, tie, columns, keep=[column(first).alias("_id")])
 
 
 def fingerprint_index(df: DataFrame, mode: str = "strict", tie: str = "down") -> DataFrame:
@@ -45,7 +46,7 @@ def side_counts(source: DataFrame, target: DataFrame, mode: str = "strict", tie:
     """
     cols = columns if columns is not None else compared_columns(source, mode)
     if mode == "strict":
-        target = target.select(*source.columns)
+        target = target.select(*map(column, source.columns))
     s = _fingerprinted(source, mode, tie, cols).select("_fp", F.col("_id").alias("_source_id"), F.lit(1).alias("_side"))
     t = _fingerprinted(target, mode, tie, cols if mode == "strict" else None).select(
         "_fp", F.col("_id").alias("_target_id"), F.lit(2).alias("_side")
@@ -112,11 +113,11 @@ def diff_changed_rows(source: DataFrame, target: DataFrame, tie: str = "down") -
     """
     first = source.columns[0]
     cols = source.columns
-    target = target.select(*cols)
+    target = target.select(*map(column, cols))
     texts = [f"_t{i}" for i in range(len(cols))]
 
     def side(df: DataFrame, tag: int) -> DataFrame:
-        f = fingerprint_frame(df, "strict", tie, keep=[F.col(first).alias("_id")], keep_texts=True)
+        f = fingerprint_frame(df, "strict", tie, keep=[column(first).alias("_id")], keep_texts=True)
         return f.withColumn("_side", F.lit(tag))
 
     pairs = side(source, 1).unionByName(side(target, 2)).groupBy("_id", "_fp").agg(
@@ -152,13 +153,13 @@ def diff_changed_rows(source: DataFrame, target: DataFrame, tie: str = "down") -
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Whole rows stored more than once, with ``copies``: equality on every column,
     NULL equal to NULL, timestamps to the microsecond."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return df.groupBy(*map(column, df.columns)).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def repeated_row_ids(tables: dict) -> DataFrame:
     """First-column values carried by two or more rows, per table."""
     parts = [
-        df.groupBy(F.col(df.columns[0]).alias("_id"))
+        df.groupBy(column(df.columns[0]).alias("_id"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(F.lit(name).alias("table_name"), F.col("_id").cast("string").alias("row_id"), "n")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schemaward.functions.values import FLOAT_TYPES, normalize_float, render
+from schemaward.functions import values
+from schemaward.functions.values import render
 from schemaward.session import materialize
 
 HISTOGRAM_COLUMNS = ["column_name", "value", "count"]
@@ -32,7 +33,7 @@ MAX_ROW_BYTES = 1 << 30
 
 def column_histogram(df: DataFrame, column: str) -> DataFrame:
     """``(value, count)``: rows per distinct typed value of one column, NULL included."""
-    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    return df.groupBy(values.column(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def _typed_branch(df: DataFrame, column: str, dtype: T.DataType, mode: str) -> DataFrame:
@@ -113,6 +114,11 @@ def entry_bytes(value: F.Column) -> F.Column:
     return F.coalesce(F.octet_length(value), F.lit(0)) + F.lit(8)
 
 
+def stored_bytes(value: F.Column, count: F.Column) -> F.Column:
+    """What one entry adds to a document of the store, where counts are texts too."""
+    return F.coalesce(F.octet_length(value), F.lit(0)) + F.octet_length(count.cast("string")) + ENTRY_OVERHEAD
+
+
 def chunk_count(total_bytes: F.Column, limit: int) -> F.Column:
     return F.greatest(F.lit(1), F.ceil(total_bytes / F.lit(limit))).cast("int")
 
@@ -123,10 +129,12 @@ def chunk_of(value: F.Column, chunks: F.Column) -> F.Column:
 
 
 def chunked_documents(
-    hist: DataFrame, columns: DataFrame, limit: int, keys=("column_name",), materialize_input: bool = True
+    hist: DataFrame, columns: DataFrame, limit: int, keys=("column_name",), materialize_input: bool = True,
+    size: F.Column | None = None,
 ) -> DataFrame:
     """Split each column's histogram into ``k = max(1, ceil(S / limit))`` documents,
-    ``S`` the column's total entry size; every entry lies in exactly one chunk.
+    ``S`` the column's total entry size; every entry lies in exactly one chunk.  ``size`` is
+    the size of an entry, by default :func:`entry_bytes`.
 
     ``hist`` is long-form ``(*keys, value, count)``; ``columns`` lists every
     ``keys`` combination, so empty columns still get one empty chunk.  Each group
@@ -136,7 +144,7 @@ def chunked_documents(
     if materialize_input:
         # The histogram feeds both the size plan and the chunks: compute it once.
         hist = materialize(hist)
-    sizes = hist.groupBy(*keys).agg(F.sum(entry_bytes(F.col("value"))).alias("bytes"))
+    sizes = hist.groupBy(*keys).agg(F.sum(entry_bytes(F.col("value")) if size is None else size).alias("bytes"))
     # sizes and columns have one row per column of the schema.
     plan = columns.join(F.broadcast(sizes), keys, "left").select(
         *keys, chunk_count(F.coalesce("bytes", F.lit(0)), limit).alias("chunks")
@@ -170,11 +178,7 @@ def _refuse_large_documents(hist: DataFrame, max_bytes: int) -> None:
     """Raise when a column's entries would exceed ``max_bytes``; only the names
     and sizes of oversized columns reach the driver."""
     sizes = hist.groupBy("column_name").agg(
-        F.sum(
-            F.coalesce(F.octet_length("value"), F.lit(0))
-            + F.octet_length(F.col("count").cast("string"))
-            + ENTRY_OVERHEAD
-        ).alias("bytes")
+        F.sum(stored_bytes(F.col("value"), F.col("count"))).alias("bytes")
     )
     too_big = sizes.where(F.col("bytes") > F.lit(max_bytes)).select("column_name", "bytes").collect()
     if too_big:
@@ -212,20 +216,21 @@ def histogram_totals(docs: DataFrame) -> DataFrame:
     """Per collection, run and column: distinct documents and the sum of their counts.
 
     Each document's entries are summed in place with a higher-order function, so
-    empty documents count as 0 and the entry arrays are never exploded.
+    empty documents count as 0 and no entry leaves the task that reads it.
     """
-    from schemaward.sources.store import COUNT_TEXT, distinct_documents
+    from schemaward.sources.store import COUNT_TEXT, document_digest
 
-    per_doc = distinct_documents(docs).select(
+    per_doc = docs.select(
         "collection",
         "run_id",
         F.col("columnName").alias("column_name"),
+        document_digest().alias("digest"),
         F.aggregate(
             "entryHistograms",
             F.lit(0).cast("long"),
             lambda acc, e: acc + F.coalesce(F.when(e["count"].rlike(COUNT_TEXT), e["count"].try_cast("long")), F.lit(0).cast("long")),
         ).alias("total"),
-    )
+    ).dropDuplicates(["collection", "run_id", "digest"])
     return per_doc.groupBy("collection", "run_id", "column_name").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("total").alias("total")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemaward.functions.values import (
+    column,
     FLOAT_TYPES,
     TIMESTAMP_TYPES,
     microsecond_fraction,
@@ -34,10 +35,15 @@ def _stack(agg_row: DataFrame, table: str, names: list[str], fields: list[str])
     return exploded.select(F.lit(table).alias("table_name"), "r.*")
 
 
+def _union(parts: list[DataFrame], schema: str) -> DataFrame:
+    """All parts together, or an empty table where no column has the type asked about."""
+    return reduce(DataFrame.unionByName, parts or [SparkSession.active().createDataFrame([], schema)])
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``(column_name, rows)``: NULLs per column, one pass over the table."""
     names = df.columns
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"rows_{i}") for i, c in enumerate(names)])
+    agg = df.agg(*[F.count_if(column(c).isNull()).alias(f"rows_{i}") for i, c in enumerate(names)])
     return _stack(agg, "", names, ["rows"]).select("column_name", "rows")
 
 
@@ -50,10 +56,10 @@ def half_second_timestamps(tables: dict) -> DataFrame:
             continue
         exprs = []
         for i, c in enumerate(ts):
-            exprs.append(F.count(F.col(c)).alias(f"rows_{i}"))
+            exprs.append(F.count(column(c)).alias(f"rows_{i}"))
             exprs.append(F.count_if(microsecond_fraction(c) == 500_000).alias(f"halves_{i}"))
         parts.append(_stack(df.agg(*exprs), name, ts, ["rows", "halves"]))
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "table_name string, column_name string, rows long, halves long")
 
 
 def null_text_collisions(tables: dict) -> DataFrame:
@@ -67,10 +73,10 @@ def null_text_collisions(tables: dict) -> DataFrame:
             continue
         exprs = []
         for i, c in enumerate(strs):
-            exprs.append(F.count_if(F.col(c).isNull()).alias(f"nulls_{i}"))
-            exprs.append(F.count_if(F.col(c) == F.lit("null")).alias(f"null_texts_{i}"))
+            exprs.append(F.count_if(column(c).isNull()).alias(f"nulls_{i}"))
+            exprs.append(F.count_if(column(c) == F.lit("null")).alias(f"null_texts_{i}"))
         parts.append(_stack(df.agg(*exprs), name, strs, ["nulls", "null_texts"]))
-    return reduce(DataFrame.unionByName, parts)
+    return _union(parts, "table_name string, column_name string, nulls long, null_texts long")
 
 
 def compare_row_counts(source: dict, target: dict) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -61,7 +62,11 @@ class Endpoint:
             return _resolved_path(self.location(table))
         if self.format == "jdbc":
             url = dict(self.options).get("url", self.root)
-            return f"jdbc:{url}|{self.location(table).lower()}"
+            place = _database_place(url, dict(self.options))
+            if place.startswith("mysql:") and self.schema:  # where a schema is a database
+                place = f"{place.rpartition('/')[0]}/{self.schema.lower()}"
+                return f"jdbc:{place}|{self.pattern.format(table=table).lower()}"
+            return f"jdbc:{place}|{self.location(table).lower()}"
         return f"catalog:{self.location(table).lower()}"
 
     # -- reading -----------------------------------------------------------
@@ -159,6 +164,29 @@ def _resolved_path(path: str) -> str:
 MISSING_TABLE_STATES = ("42S02", "42P01", "42X05", "42704")
 
 
+#: Ports that a JDBC URL may leave out, by the name of the database.
+DEFAULT_PORTS = {"mysql": 3306, "mariadb": 3306, "postgresql": 5432, "sqlserver": 1433, "db2": 50000}
+
+
+def _database_place(url: str, options: dict) -> str:
+    """Host, port and database of a JDBC URL, whatever its spelling and other parameters.
+
+    Databases without a host in their URL keep all but the parameters."""
+    kind, _, rest = url.strip().removeprefix("jdbc:").partition(":")
+    kind = {"mariadb": "mysql"}.get(kind.lower(), kind.lower())
+    place, *parameters = re.split(r"[?;&]", rest)
+    if not place.startswith("//"):
+        return f"{kind}:{place}"
+    given = {k.strip().lower(): v.strip() for k, _, v in (p.partition("=") for p in parameters)}
+    given |= {k.lower(): v for k, v in options.items() if k.lower().startswith("database")}
+    host, _, database = place[2:].partition("/")
+    name, colon, port = host.rpartition("@")[2].lower().rpartition(":")
+    if not (colon and port.isdigit()):
+        name, port = host.rpartition("@")[2].lower(), DEFAULT_PORTS.get(kind, "")
+    database = database or given.get("databasename") or given.get("database") or ""
+    return f"{kind}://{name.strip(':')}:{port}/{database.strip('/').lower()}"
+
+
 def _is_missing_table(error) -> bool:
     """Whether a Java exception, or one that caused it, says that a table does not exist."""
     while error is not None:
