@@ -13,6 +13,7 @@ directory.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
 from schemaward.operators import archive, checks, diff, histograms, keys, profile, targets
-from schemaward.plans import migrate, phases, repair, verify
+from schemaward.plans import migrate, phases, refresh, repair, verify
 from schemaward.sources import dump
 from schemaward.sources import endpoints as ep
 from schemaward.session import checkpoint_root
@@ -401,6 +402,20 @@ def profile_schema_to_store(spark, data_dir):
     return migrate.profile_schema_to_store(spark, source(data_dir), store, catalog(spark, data_dir), SOURCE_SCHEMA)
 
 
+def refresh_profile(spark, data_dir):
+    """The profile of each earlier copy brought up to date with its source from the changed rows.
+
+    Copies hold timestamps in whole seconds, so both states are compared and profiled that way."""
+    store = work_dir(spark, "store")
+    refreshed = []
+    for table in COPY_OF:
+        now, before = (val.round_timestamps(df, "up") for df in _pair(spark, data_dir, table))
+        migrate.histogram_store_append(spark, before, store, table, "R1")
+        merged = refresh.refresh_profile(spark, store, table, before, now, "R1", "R2")
+        refreshed.append(merged.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, refreshed)
+
+
 def run_all_phases(spark, data_dir):
     """Migrate into a new target and store, then verify both; one row per phase."""
     out = work_dir(spark, "phases")
