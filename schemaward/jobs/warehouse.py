@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
-from schemaward.operators import archive, checks, diff, histograms, keys, profile, targets
+from schemaward.operators import archive, checks, diff, digest_tree, histograms, keys, profile, targets
 from schemaward.plans import migrate, phases, refresh, repair, verify
 from schemaward.sources import dump
 from schemaward.sources import endpoints as ep
@@ -411,7 +411,7 @@ def refresh_profile(spark, data_dir):
     for table in COPY_OF:
         now, before = (val.round_timestamps(df, "up") for df in _pair(spark, data_dir, table))
         migrate.histogram_store_append(spark, before, store, table, "R1")
-        merged = refresh.refresh_profile(spark, store, table, before, now, "R1", "R2")
+        merged = refresh.refresh_profile(spark, store, table, refresh.row_changes(before, now), "R1", "R2")
         refreshed.append(merged.select(F.lit(table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, refreshed)
 
@@ -460,6 +460,18 @@ def histogram_drift(spark, data_dir):
     return checks.histogram_drift(spark, frames(spark, data_dir), docs(spark, data_dir))
 
 
+def locate_copy_drift(spark, data_dir):
+    """Ranges of ten employee numbers in which a copy differs from its source.
+
+    Both copies hold timestamps in whole seconds, exact halves rounded up."""
+    store = work_dir(spark, "digests")
+    found = [
+        digest_tree.locate_drift(spark, source(data_dir), copies(data_dir), table, f"{store}/{table}", "emp_no")
+        for table in COPY_OF
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def check_copy_schema(spark, data_dir):
     """Source tables whose copy is missing or differs in column names or types."""
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))

@@ -1,8 +1,9 @@
 """Bring a stored profile up to date from the rows that changed.
 
 A column's value counts are sums over rows, so a profile follows from an earlier one by
-subtracting the values of removed rows and adding those of new ones.  Only the changed rows are
-profiled; all others take part by their fingerprints alone, which tell the changes.
+subtracting the values of removed rows and adding those of new ones.  The work grows with the
+changes and the number of different values, not with the table.  Changes come from a log, or
+from two states of the table, whose fingerprints tell which rows differ.
 """
 
 from __future__ import annotations
@@ -58,11 +59,12 @@ def changed_values(changes: DataFrame) -> DataFrame:
 
 
 def refresh_profile(
-    spark: SparkSession, store, table: str, before: DataFrame, now: DataFrame, from_run: str, to_run: str
+    spark: SparkSession, store, table: str, changes: DataFrame, from_run: str, to_run: str
 ) -> DataFrame:
-    """Store the profile of ``now`` as ``to_run``, made from ``from_run``, the profile of ``before``.
+    """Store a table's profile after ``changes`` as ``to_run``, made from ``from_run``, that before.
 
-    Returns one row per column and value of either state: its count ``before``, the rows with
+    ``changes`` holds rows with their numbers, as :func:`row_changes` returns them; a changed row
+    is one removed and one added.  Returns one row per column and value of either state: its count ``before``, the rows with
     it that were ``removed`` and ``added``, and its ``count`` now.  Values that are gone have
     count 0 and are not stored.  ``from_run`` stays as it was."""
     if from_run == to_run:
@@ -73,15 +75,15 @@ def refresh_profile(
     earlier = counts.select(
         "column_name", "value", F.col("count").cast("long").alias("before"), nothing.alias("removed"), nothing.alias("added")
     )
-    changes = changed_values(write_intermediate(row_changes(before, now))).withColumn("before", nothing)
+    values = changed_values(write_intermediate(changes)).withColumn("before", nothing)
     merged = write_intermediate(
-        earlier.unionByName(changes)
+        earlier.unionByName(values)
         .groupBy("column_name", "value")
         .agg(*[F.sum(name).alias(name) for name in ("before", "removed", "added")])
         .withColumn("count", F.col("before") - F.col("removed") + F.col("added"))
     )
     held = merged.where("count > 0").select(F.lit(table).alias("collection"), "column_name", "value", "count")
-    columns = spark.createDataFrame([(table, name) for name in before.columns], "collection string, column_name string")
+    columns = spark.createDataFrame([(table, name) for name in changes.schema["row"].dataType.names], "collection string, column_name string")
     chunks = chunked_documents(
         held, columns, STORE_CHUNK_BYTES, ("collection", "column_name"), materialize_input=False,
         size=stored_bytes(F.col("value"), F.col("count")),

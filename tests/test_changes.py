@@ -39,14 +39,15 @@ def test_a_refreshed_profile_equals_a_new_one(spark, scratch, before, now):
     before, now = (spark.createDataFrame(rows, SCHEMA) for rows in (before, now))
     store = f"{scratch}/store"
     migrate.histogram_store_append(spark, before, store, "t", "R1")
-    merged = refresh.refresh_profile(spark, store, "t", before, now.select(*reversed(now.columns)), "R1", "R2").collect()
+    changes = refresh.row_changes(before, now.select(*reversed(now.columns)))
+    merged = refresh.refresh_profile(spark, store, "t", changes, "R1", "R2").collect()
     assert _stored(spark, store, "R1") == _profile(before)
     assert _stored(spark, store, "R2") == _profile(now)
     assert Counter({(r.column_name, r.value): r.before for r in merged}) == _profile(before)
     assert all(r["count"] == r.before - r.removed + r.added >= 0 for r in merged)
-    changes = refresh.row_changes(before, now).agg(F.sum("removed"), F.sum("added")).first()
+    sizes = changes.agg(F.sum("removed"), F.sum("added")).first()
     gone, new = (Counter(map(tuple, df.na.replace(-0.0, 0.0).collect())) for df in (before, now))
-    assert tuple(changes) in [((gone - new).total(), (new - gone).total()), (None, None)]
+    assert tuple(sizes) in [((gone - new).total(), (new - gone).total()), (None, None)]
 
 
 def test_refreshed_profiles_of_drifted_copies(spark, data_root):
