@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
-from schemaward.operators import archive, checks, diff, digest_tree, histograms, keys, profile, targets
+from schemaward.operators import archive, checks, column_sets, diff, digest_tree, histograms, keys, profile, targets
 from schemaward.plans import migrate, phases, refresh, repair, verify
-from schemaward.sources import dump
+from schemaward.sources import dump, ranges
 from schemaward.sources import endpoints as ep
 from schemaward.session import checkpoint_root
 from schemaward.sources import store as st
@@ -194,6 +194,13 @@ def compact_histogram_store(spark, data_dir):
     return archive.compact_histogram_store(_archive(spark, data_dir), f"{out}/store", f"{out}/faulty-entries")
 
 
+def histogram_lifetimes(spark, data_dir):
+    """The archived runs stored as the times for which each value kept its count."""
+    return archive.write_lifetimes(_archive(spark, data_dir), work_dir(spark, "lifetimes")).select(
+        "collection", "column_name", "value", "first_run", "last_run", "count"
+    )
+
+
 def histogram_timeline(spark, data_dir):
     """How far each archived column's distribution moved since the run before."""
     return archive.histogram_timeline(_archive(spark, data_dir))
@@ -366,6 +373,11 @@ def scan_table_partitioned(spark, data_dir):
     return ep.scan_table_partitioned(spark, source(data_dir), "salary_history", "approved_by", 8)
 
 
+def balanced_read_ranges(spark, data_dir):
+    """``salary_history`` read by 32 ranges of employees with similar numbers of rows."""
+    return ranges.balanced_ranges(spark, source(data_dir), "salary_history", "emp_no", 32)
+
+
 def table_row_counts(spark, data_dir):
     """Exact row count of each source table."""
     return ep.table_row_counts(spark, source(data_dir), source_tables(spark, data_dir))
@@ -557,6 +569,16 @@ def foreign_key_candidates(spark, data_dir):
     return keys.foreign_key_candidates(spark, frames(spark, data_dir))
 
 
+def composite_keys(spark, data_dir):
+    """Every smallest set of up to three source columns that identifies rows."""
+    return column_sets.composite_keys(spark, frames(spark, data_dir))
+
+
+def column_dependencies(spark, data_dir):
+    """Which source columns determine which others, alone or in pairs."""
+    return column_sets.column_dependencies(spark, frames(spark, data_dir))
+
+
 def approx_column_sizes(spark, data_dir):
     """Cheap estimates of distinct values and text size per column, to plan chunking."""
     return profile.approx_column_sizes(frames(spark, data_dir, ["staff", "salary_history"]))

@@ -7,7 +7,7 @@ count is not a plain number of 1 to 18 digits are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schemaward.operators.histograms import chunked_documents, stored_bytes
@@ -151,3 +151,41 @@ def histogram_timeline(docs: DataFrame) -> DataFrame:
         F.when(later, F.coalesce("gone_values", nothing)).alias("gone_values"),
         F.when(comparable, F.col("shift")).alias("shift"),
     )
+
+
+def write_lifetimes(docs: DataFrame, store: str) -> DataFrame:
+    """Write the histograms of all runs to the new folder ``store``, each unchanged count once.
+
+    A row holds for a value's ``count`` from ``first_run`` to ``last_run``, successive runs of its
+    column; a changed count, or a run without the value, begins another row.  A run without any
+    document for the column ends nothing.  Counts are those of a compacted store.  Which runs a
+    column has is stored beside them, so :func:`read_run` gives any run back.  Returns the rows."""
+    column = ["collection", "column_name"]
+    in_time = Window.partitionBy(*column).orderBy("run_id")
+    # One row per column and run.
+    runs = docs.select("collection", F.col("columnName").alias("column_name"), "run_id").distinct()
+    runs = write_intermediate(runs.withColumn("number", F.row_number().over(in_time)))
+    counts = merged_counts(docs).where("sound > 0").join(runs, RUN_COLUMN)
+    # At most one row per run.
+    of_value = Window.partitionBy(*column, "value").orderBy("number")
+    goes_on = (F.col("count") == F.lag("count").over(of_value)) & (F.col("number") == F.lag("number").over(of_value) + 1)
+    stretches = counts.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("stretch", F.sum("begins").over(of_value))
+    lifetimes = stretches.groupBy(*column, "value", "stretch").agg(
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"), F.first("count").alias("count")
+    )
+    lifetimes.drop("stretch").write.partitionBy("collection").parquet(f"{store}/lifetimes")
+    runs.drop("number").write.parquet(f"{store}/runs")
+    return docs.sparkSession.read.schema(LIFETIMES).parquet(f"{store}/lifetimes")
+
+
+LIFETIMES = "collection string, column_name string, value string, first_run string, last_run string, count long"
+
+
+def read_run(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """``(collection, column_name, value, count)`` of one run from a store of lifetimes.
+
+    A column that the run had without entries gives no rows; the folder ``runs`` lists it."""
+    held = spark.read.parquet(f"{store}/runs").where(F.col("run_id") == run_id).drop("run_id")
+    alive = spark.read.schema(LIFETIMES).parquet(f"{store}/lifetimes").where(F.lit(run_id).between(F.col("first_run"), F.col("last_run")))
+    # One row per column.
+    return alive.join(held, ["collection", "column_name"], "left_semi").drop("first_run", "last_run")
