@@ -13,12 +13,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemaward.llm.groups import join_groups
 from schemaward.session import write_intermediate
 
-#: Most groups of equal texts whose rows are matched by broadcast: those that hold at least
-#: this fraction of all rows.
-LARGE_GROUPS = 100_000
-
 
 def normalised(text: Column) -> Column:
     """The text with A-Z lower-cased and nothing else changed; null counts as empty."""
@@ -59,7 +56,7 @@ def deduplicate(index: str, documents: DataFrame, key: str = "doc_id", text: str
     )
     _append_new(spark, index, groups.select("digest", F.col("last.doc_id").alias("keep_id")))
     decided = groups.join(spark.table(index).hint("merge"), "digest")
-    return _with_groups(rows, decided).select(
+    return join_groups(rows, decided, "digest", rows.count()).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -75,12 +72,3 @@ def _append_new(spark: SparkSession, index: str, groups: DataFrame) -> None:
     )
     new = groups.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
     new.repartition(buckets, "digest").write.insertInto(index)
-
-
-def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give every row the columns of its group, without one task for a large group."""
-    total = rows.count()
-    is_large = F.col("group_size") * LARGE_GROUPS >= total
-    large = F.broadcast(groups.where(is_large))
-    others = rows.join(large.select("digest"), "digest", "left_anti")
-    return rows.join(large, "digest").unionByName(others.join(groups.where(~is_large), "digest"))
