@@ -12,6 +12,7 @@ directory.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from functools import reduce
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
-from schemaward.operators import archive, checks, column_sets, diff, digest_tree, histograms, keys, profile, targets
-from schemaward.plans import migrate, phases, refresh, repair, verify
-from schemaward.sources import dump, ranges
+from schemaward.operators import archive, checks, column_sets, diff, digest_tree, drift_causes, histograms, keys
+from schemaward.operators import profile, row_pairs, targets
+from schemaward.plans import masking, migrate, phases, refresh, repair, verify
+from schemaward.sources import dump, dump_types, ranges
 from schemaward.sources import endpoints as ep
 from schemaward.session import checkpoint_root
 from schemaward.sources import store as st
@@ -484,6 +486,18 @@ def locate_copy_drift(spark, data_dir):
     return reduce(DataFrame.unionByName, found)
 
 
+def explain_copy_drift(spark, data_dir):
+    """Which conversions altered the values of ``staff`` in its earlier copy, by column."""
+    staff, copied = read(spark, data_dir, "staff"), copies(data_dir).read(spark, "staff")
+    return drift_causes.explain_copy_drift(staff, copied, "emp_no")
+
+
+def pair_changed_rows(spark, data_dir):
+    """Changed pay changes beside their copies; no column of the table identifies its rows."""
+    history, copied = read(spark, data_dir, "salary_history"), copies(data_dir).read(spark, "salary_history")
+    return row_pairs.pair_changed_rows(history, copied)
+
+
 def check_copy_schema(spark, data_dir):
     """Source tables whose copy is missing or differs in column names or types."""
     return verify.check_copy_schema(spark, source(data_dir), copies(data_dir), source_tables(spark, data_dir))
@@ -508,6 +522,23 @@ def check_target_constraints(spark, data_dir):
     return targets.check_target_constraints(spark, copies(data_dir), columns, SOURCE_SCHEMA, offending)
 
 
+def masked_copy(spark, data_dir, secret=None):
+    """``staff`` for a test system, without its personal values; a new secret if none is given."""
+    personal = ["first_name", "last_name", "email", "photo_sha", "notes"]
+    target = ep.Endpoint(work_dir(spark, "masked"), "parquet", "{table}")
+    return masking.masked_copy(spark, source(data_dir), target, "staff", personal, secret or secrets.token_hex(32))
+
+
+def infer_dump_types(spark, data_dir):
+    """Types of the time-clock dump's fields, found from its lines, which are loaded by them."""
+    lines = read(spark, data_dir, "clock_dump")
+    types = dump_types.infer_dump_types(lines).orderBy("position")
+    found = types.collect()
+    out = work_dir(spark, "inferred-dump")
+    dump_types.load_inferred(lines, [f.type for f in found], f"{out}/table", f"{out}/unfit-lines")
+    return spark.createDataFrame(found, types.schema)
+
+
 def load_table_dump(spark, data_dir):
     """Rows of the time-clock table from its text dump; lines that do not fit are set aside."""
     return dump.load_clock_dump(read(spark, data_dir, "clock_dump"), work_dir(spark, "unfit-lines"))
