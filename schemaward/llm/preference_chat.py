@@ -4,70 +4,122 @@ The two conversations of a pair usually begin with the same turns.  That common
 rendered once, as the prompt, and what follows it as two completions in which only the
 assistant's own words are trained on.
 
-The result has one row per rendered turn, so a conversation of any length stays spread over
-tasks.  Both sides are grouped by turn and text, which shows in one aggregate where they
-first differ; only that turn number, one row per pair, is joined back.
+Very long conversations are handled in pieces of 1,000 turns, so no task ever holds a whole one.
+Both sides are grouped by turn and text, which shows in one aggregate where they first differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Text before and after the words of a turn.
-HEADER, FOOTER = "<|im_start|>{role}\n", "<|im_end|>\n"
+HEADER, FOOTER = ("<|im_start|>", "\n"), "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+#: Turn numbers that one row of the result covers.
+PIECE = 1_000
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, pair: str = "conv_id") -> DataFrame:
-    """Segments of the prompt and of both completions of every pair.
+    """The prompt and both completions of every pair that can be trained on.
 
     Both tables have the columns ``pair``, ``turn``, ``role`` and ``text``, one row per turn;
-    others are ignored.  Returns ``pair_id``, ``part`` (prompt, chosen or rejected), ``turn``,
-    ``segment``, the rendered turn, and ``trained_from`` and ``trained_to``, the characters of
-    it that count for the loss, both null where none do.  Segments in the order of ``turn``
-    make up a part.
+    others are ignored.  Returns ``pair_id``, ``piece``, ``prompt``, ``chosen``,
+    ``chosen_trained``, ``rejected`` and ``rejected_trained``.  The ``trained`` columns list the
+    ranges of characters (``start``, and ``end`` exclusive) that count for the loss.
+
+    A pair has one row, with piece 0.  Only where turn numbers reach 1,000 does it go on in
+    rows with higher pieces, whose texts follow those before; ranges count from the row's own text.
 
     The prompt ends before the first turn that differs in role or text or that one side lacks.
-    Equal conversations give a prompt alone; a pair with one side gives only that completion.
-    Repeated rows count once.  Several texts for one turn number are compared as a set and
-    follow each other by role and text.  A null turn comes first, a null role is rendered as
-    user, a null text as empty, and rows without a pair take no part."""
-    columns = [F.col(pair).alias("pair_id"), "turn", "role", "text"]
+    Pairs without an assistant turn after the prompt on both sides are left out, equal
+    conversations and pairs with one side among them; ``unusable_pairs`` lists them.  Repeated
+    rows count once.  Several texts for one turn number are compared as a set and follow each
+    other by role and text.  A null turn comes first in piece 0, a null role counts as user, a
+    null text as empty, and rows without a pair take no part."""
+    turns = _turns(chosen, rejected, pair)
+    pieces = _splits(turns).where(_usable()).select("pair_id", "piece", "split")
+    turn = F.struct("position", "role", "text", "in_chosen", "in_rejected")
+    whole = (
+        turns.join(pieces, ["pair_id", "piece"])
+        .groupBy("pair_id", "piece")
+        .agg(F.first("split").alias("split"), F.array_sort(F.collect_list(turn)).alias("turns"))
+    )
+    shared = F.filter("turns", lambda t: t["position"] < F.col("split"))
+    columns = [F.array_join(F.transform(shared, _rendered), "").alias("prompt")]
+    for side in ("chosen", "rejected"):
+        answer = F.filter("turns", lambda t: (t["position"] >= F.col("split")) & t[f"in_{side}"])
+        columns += [
+            F.array_join(F.transform(answer, _rendered), "").alias(side),
+            _trained(answer).alias(f"{side}_trained"),
+        ]
+    return whole.select("pair_id", "piece", *columns)
+
+
+def unusable_pairs(chosen: DataFrame, rejected: DataFrame, pair: str = "conv_id") -> DataFrame:
+    """``pair_id`` of the pairs that ``format_preferences`` leaves out."""
+    return _splits(_turns(chosen, rejected, pair)).where(~_usable()).select("pair_id").distinct()
+
+
+def _turns(chosen: DataFrame, rejected: DataFrame, pair: str) -> DataFrame:
+    """Each different turn of a pair once, with the sides that have it."""
+    columns = [
+        F.col(pair).alias("pair_id"),
+        F.floor(F.coalesce("turn", F.lit(0)) / PIECE).alias("piece"),
+        "turn",
+        F.coalesce("role", F.lit("user")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    ]
     both = chosen.select(*columns, F.lit(True).alias("is_chosen")).union(
         rejected.select(*columns, F.lit(False).alias("is_chosen"))
     )
-    turns = (
+    return (
         both.where("pair_id is not null")
-        .groupBy("pair_id", "turn", "role", "text")
+        .groupBy("pair_id", "piece", "turn", "role", "text")
         .agg(F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected"))
-        .withColumn("shared", F.col("in_chosen") & F.col("in_rejected"))
-        .withColumn("position", F.struct(F.col("turn").isNotNull().alias("numbered"), "turn"))
+        .withColumn("position", F.struct("piece", F.col("turn").isNotNull().alias("numbered"), "turn"))
     )
-    splits = turns.where("not shared").groupBy("pair_id").agg(F.min("position").alias("split"))
-    parts = F.when(
-        F.col("split").isNull() | (F.col("position") < F.col("split")), F.array(F.lit("prompt"))
-    ).otherwise(
-        F.array_compact(
-            F.array(F.when(F.col("in_chosen"), "chosen"), F.when(F.col("in_rejected"), "rejected"))
-        )
+
+
+def _splits(turns: DataFrame) -> DataFrame:
+    """Per piece of a pair: where the pair's sides part, and the last assistant turn of each."""
+    answer = F.col("role") == TRAINED_ROLE
+    found = turns.groupBy("pair_id", "piece").agg(
+        F.min(F.when(~(F.col("in_chosen") & F.col("in_rejected")), F.col("position"))).alias("split"),
+        F.max(F.when(answer & F.col("in_chosen"), F.col("position"))).alias("last_chosen"),
+        F.max(F.when(answer & F.col("in_rejected"), F.col("position"))).alias("last_rejected"),
     )
-    return (
-        turns.join(splits, "pair_id", "left")
-        .withColumn("part", F.explode(parts))
-        .select("pair_id", "part", "turn", *_rendered(F.col("role"), F.col("text"), F.col("part")))
+    of_pair = Window.partitionBy("pair_id")
+    return found.select(
+        "pair_id",
+        "piece",
+        F.min("split").over(of_pair).alias("split"),
+        F.max("last_chosen").over(of_pair).alias("last_chosen"),
+        F.max("last_rejected").over(of_pair).alias("last_rejected"),
     )
 
 
-def _rendered(role: Column, text: Column, part: Column) -> list[Column]:
-    """The turn as text, and the range of its characters that are trained on."""
-    before, after = HEADER.split("{role}")
-    role, text = F.coalesce(role, F.lit("user")), F.coalesce(text, F.lit(""))
-    trained = (part != "prompt") & (role == TRAINED_ROLE)
-    start = F.length(role) + len(before) + len(after)
-    end = start + F.length(text) + len(FOOTER.rstrip())
-    return [
-        F.concat(F.lit(before), role, F.lit(after), text, F.lit(FOOTER)).alias("segment"),
-        F.when(trained, start).cast("long").alias("trained_from"),
-        F.when(trained, end).cast("long").alias("trained_to"),
-    ]
+def _usable() -> Column:
+    both = F.least("last_chosen", "last_rejected") >= F.col("split")
+    return F.col("last_chosen").isNotNull() & F.col("last_rejected").isNotNull() & F.coalesce(both, F.lit(False))
+
+
+def _rendered(turn: Column) -> Column:
+    return F.concat(F.lit(HEADER[0]), turn["role"], F.lit(HEADER[1]), turn["text"], F.lit(FOOTER))
+
+
+def _trained(turns: Column) -> Column:
+    """Ranges of the joined turns that hold the assistant's words and the mark that ends them."""
+    nothing = F.lit(None).cast("array<struct<start:bigint,end:bigint>>")
+    start = F.struct(F.lit(0).cast("long").alias("length"), F.coalesce(nothing, F.array()).alias("ranges"))
+
+    def add(done: Column, turn: Column) -> Column:
+        first = done["length"] + F.length(turn["role"]) + sum(map(len, HEADER))
+        last = first + F.length(turn["text"]) + len(FOOTER.rstrip())
+        grown = F.concat(done["ranges"], F.array(F.struct(first.alias("start"), last.alias("end"))))
+        return F.struct(
+            (done["length"] + F.length(_rendered(turn))).alias("length"),
+            F.when(turn["role"] == TRAINED_ROLE, grown).otherwise(done["ranges"]).alias("ranges"),
+        )
+
+    return F.aggregate(turns, start, add, lambda done: done["ranges"])

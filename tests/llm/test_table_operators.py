@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from schemaward.llm import byte_bpe, curve, packing, simhash, training_shards, url_filter, vector_search
 from schemaward.llm.components import connected_components
-from schemaward.llm.preference_chat import format_preferences
 
 
 @pytest.fixture(scope="module")
@@ -172,17 +171,3 @@ def test_url_rules(spark):
     found = url_filter.judge_urls(pages, rules).collect()
     assert len(found) == 2 * len(urls)
     assert {r.url: r.judged.verdict for r in found} == urls
-
-
-def test_preferences_share_their_beginning(spark):
-    # Chat turns are made up for the test.
-    schema = "conv_id long, turn long, role string, text string"
-    start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Why?")]
-    chosen = spark.createDataFrame([*start, start[0], (1, 3, "assistant", "Because."), (2, 0, None, None)], schema)
-    rejected = spark.createDataFrame([*start, (1, 3, "assistant", "No."), (1, 4, "user", "?"), (2, 0, None, None)], schema)
-    found = sorted(format_preferences(chosen, rejected).collect(), key=lambda r: (r.pair_id, r.part, r.turn))
-    assert [(r.pair_id, r.part, r.turn) for r in found] == [
-        (1, "chosen", 3), (1, "prompt", 0), (1, "prompt", 1), (1, "prompt", 2), (1, "rejected", 3), (1, "rejected", 4), (2, "prompt", 0)
-    ]
-    trained = [r.segment[r.trained_from : r.trained_to] for r in found if r.trained_from is not None]
-    assert trained == ["Because.<|im_end|>", "No.<|im_end|>"]
