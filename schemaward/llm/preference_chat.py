@@ -65,7 +65,7 @@ def _turns(chosen: DataFrame, rejected: DataFrame, pair: str) -> DataFrame:
     """Each different turn of a pair once, with the sides that have it."""
     columns = [
         F.col(pair).alias("pair_id"),
-        F.floor(F.coalesce("turn", F.lit(0)) / PIECE).alias("piece"),
+        F.coalesce(F.floor(F.col("turn") / PIECE), F.lit(0)).alias("piece"),
         "turn",
         F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
