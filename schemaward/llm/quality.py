@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 #: Compressed size by original size: lowest and highest accepted ratio up to a length in bytes.
 #: The upper limits lie between clean prose in English, French, German and Spanish and words of
-#: random letters and digits; from 3 KB on they also lie below words of random small letters.
+#: random letters and digits; from 3 KB on they also lie below words of random small letters, and
+#: from 8 KB on below words of random hex digits.
 #: Under 128 bytes neither compresses enough to tell them apart.
 BANDS = (
     (128, 0.40, float("inf")),
@@ -33,8 +34,9 @@ BANDS = (
     (2_048, 0.26, 0.69),
     (3_072, 0.26, 0.64),
     (4_096, 0.26, 0.57),
-    (16_384, 0.22, 0.57),
-    (float("inf"), 0.18, 0.55),
+    (8_192, 0.22, 0.57),
+    (16_384, 0.22, 0.51),
+    (float("inf"), 0.18, 0.49),
 )
 #: Bytes of a chunk, and the share of chunks outside their band that rejects a text.
 CHUNK, BAD_CHUNKS = 4_096, 0.5
