@@ -385,36 +385,28 @@ def scan_table_partitioned(
     lower=None,
     upper=None,
 ) -> DataFrame:
-    """Read a table as ``num_partitions`` range partitions of a numeric column.
+    """Read a large table in parallel, every row exactly once.
 
-    Missing bounds are taken from the column's least and greatest values (one
-    aggregate, answered from file statistics where the source has them).  NULLs and
-    values outside the bounds land in the first or last range, so every row is read
-    exactly once.  JDBC sources use Spark's own partitioned JDBC read; other
-    sources read each range as its own filtered scan, in parallel tasks.
+    A JDBC source is read as ``num_partitions`` ranges of a numeric column.  Missing bounds are
+    taken from its least and greatest values; NULLs and values outside the bounds land in the
+    first or last range.  Files and catalog tables take one scan, which Spark splits by itself,
+    and need no ranges.
     """
+    if src.format != "jdbc":
+        return src.read(spark, table)
     if lower is None or upper is None:
         stats = src.read(spark, table).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
         lower = stats.lo if lower is None else lower
         upper = stats.hi if upper is None else upper
-    if src.format == "jdbc":
-        if lower is None or upper is None:
-            return src.read(spark, table)
-        upper_exclusive = upper + 1 if isinstance(upper, int) else upper
-        return src.read(
-            spark,
-            table,
-            {
-                "partitionColumn": column,
-                "lowerBound": lower,
-                "upperBound": upper_exclusive,
-                "numPartitions": num_partitions,
-            },
-        )
-    base = src.read(spark, table)
-    upper_exclusive = upper + 1 if isinstance(upper, int) else upper
-    parts = [base.where(p) for p in range_predicates(column, lower, upper_exclusive, num_partitions)]
-    return reduce(DataFrame.unionAll, parts)
+    if lower is None or upper is None:
+        return src.read(spark, table)
+    ranges = {
+        "partitionColumn": column,
+        "lowerBound": lower,
+        "upperBound": upper + 1 if isinstance(upper, int) else upper,
+        "numPartitions": num_partitions,
+    }
+    return src.read(spark, table, ranges)
 
 
 def table_row_counts(spark: SparkSession, src: Endpoint, tables) -> DataFrame:
