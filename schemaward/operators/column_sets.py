@@ -1,9 +1,11 @@
 """Which sets of columns identify rows, and which columns determine others.
 
-A set is a key if no two different rows agree in it.  Two rows are enough to rule a set out,
-and most sets are ruled out by a few rows, so growing samples are asked first and only what
-they leave is confirmed on all rows.  Sets are tried by size, and none that holds a known key or
-determinant: only minimal ones are wanted.
+A set is a key if no two different rows agree in it, so a key determines the whole row.  Two
+rows are enough to rule a set out, and most sets are ruled out by a few rows, so growing samples
+are asked first: of the rows, then of the groups of rows that agree in a set.  Only what they
+leave is confirmed on all rows.  These are mostly sets in which hardly any rows agree.  Those
+rows are kept, since no others can agree in a larger set with the same columns.  Sets are tried
+by size, and none that holds a known key or determinant: only minimal ones are wanted.
 
 Values take part as two 64-bit codes, so different values have different codes for any number
 of rows that can be stored; NULL has a code of its own.
@@ -11,6 +13,7 @@ of rows that can be stored; NULL has a code of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,67 +21,138 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schemaward.functions.values import column, render
+from schemaward.operators.candidates import candidates
 from schemaward.session import write_intermediate
 
 #: One row in so many is asked first, then more.
 SAMPLES = (4096, 64)
+#: One group of agreeing rows in so many is asked before all groups.
+GROUPS = 64
+#: The rows that agree in a set are kept for larger sets if they are at most one in so many.
+FEW = 64
 LARGEST = 3
+#: Stands for the whole row where dependents are given by position.
+ROW = -1
 _NESTED = (T.ArrayType, T.StructType, T.MapType)
 
 Columns = tuple[int, ...]
+#: Sets of columns, each with the columns that it may still determine.
+Open = dict[Columns, set[int]]
 
 
 def coded_rows(table: DataFrame) -> DataFrame:
-    """Every different row once: the codes of its values in the arrays ``a`` and ``b``, and in
-    ``nulls`` which are null."""
+    """The codes of every row's values in the arrays ``a`` and ``b``, that of the whole ``row``,
+    and in ``nulls`` which values are null."""
     values = [
         render(column(f.name), f.dataType) if isinstance(f.dataType, _NESTED) else column(f.name) for f in table.schema.fields
     ]
     codes = [F.array(*[F.xxhash64(F.lit(salt), v.isNull(), v) for v in values]).alias(name) for name, salt in (("a", 1), ("b", 2))]
-    return write_intermediate(table.select(*codes, F.array(*[v.isNull() for v in values]).alias("nulls")).distinct())
+    coded = table.select(*codes, F.array(*[v.isNull() for v in values]).alias("nulls"))
+    return coded.select("*", F.xxhash64("a", "b").alias("row"))
 
 
-def _groups(rows: DataFrame, sets: list[Columns], *others: str | Column) -> DataFrame:
-    """Each row once per set, with the number of the ``set`` and the codes of its values in it.
+def _groups(rows: DataFrame, sets: list[Columns], *others: str) -> DataFrame:
+    """Each row once per set, with the number of the ``set``, the codes ``ga`` and ``gb`` of its
+    values in it, and the columns ``others``.
 
     All ``sets`` have the same size."""
     size = len(sets[0])
     positions = F.array(*[F.array(*map(F.lit, columns)) for columns in sets])
 
     def group(columns: Column, number: Column) -> Column:
-        codes = [F.xxhash64(F.lit(0), *[F.get(name, F.get(columns, F.lit(i))) for i in range(size)]).alias(name) for name in "ab"]
+        codes = [F.xxhash64(F.lit(0), *[F.get(c, F.get(columns, F.lit(i))) for i in range(size)]).alias(f"g{c}") for c in "ab"]
         return F.struct(number.alias("set"), *codes)
 
-    return rows.select(F.explode(F.transform(positions, group)).alias("group"), *others)
+    return rows.select(F.explode(F.transform(positions, group)).alias("group"), *others).select("group.*", *others)
 
 
-def _samples(rows: DataFrame):
-    """Growing parts of the rows, the last with all of them.  A row's codes choose its part."""
-    place = F.pmod(F.xxhash64("a"), F.lit(max(SAMPLES)))
-    for part in SAMPLES:
-        yield rows.where(place < max(SAMPLES) // part)
-    yield rows
+def _determined(rows: DataFrame, width: int, dependents: Iterable[int], sizes: Iterable[int]) -> list[tuple[Columns, int]]:
+    """All pairs of a minimal set with one of the ``sizes``, in ascending order, and one of the
+    ``dependents`` that it determines."""
+    place = F.pmod(F.xxhash64("row"), F.lit(max(SAMPLES)))
+    sample = write_intermediate(rows.withColumn("place", place).where(F.col("place") < max(SAMPLES) // min(SAMPLES)))
+    found: list[tuple[Columns, int]] = []
+    agreeing: dict[Columns, DataFrame] = {}
+    for size in sizes:
+        left = {
+            c: {a for a in dependents if a not in c and not any(set(x) <= set(c) for x, other in found if other == a)}
+            for c in combinations(range(width), size)
+        }
+        left = _not_empty(left)
+        for part in SAMPLES:
+            left = _still_open(sample.where(F.col("place") < max(SAMPLES) // part), left)
+        for smaller, few in agreeing.items():
+            inside = {c: left.pop(c) for c in list(left) if set(smaller) <= set(c)}
+            found += _pairs(_still_open(few, inside))
+        left = _still_open(rows, left, F.pmod("ga", F.lit(GROUPS)) == 0)
+        if left:
+            sets = list(left)
+            shared = _shared_groups(rows, sets)
+            found += _pairs(_still_open(rows, left, among=shared))
+            agreeing |= _few_agreeing(rows, sets, shared)
+    return found
+
+
+def _pairs(determined: Open) -> list[tuple[Columns, int]]:
+    return [(c, a) for c, dependents in determined.items() for a in sorted(dependents)]
+
+
+def _still_open(rows: DataFrame, left: Open, part: Column | None = None, among: DataFrame | None = None) -> Open:
+    """``left`` without what ``rows`` rule out: columns in which rows differ that agree in the set.
+
+    Asks only the groups that meet the condition ``part`` or may be ``among`` others."""
+    if not left:
+        return left
+    dependents = sorted(set().union(*left.values()))
+    values = [(F.col("row") if i == ROW else F.get("a", F.lit(i))).alias(f"v{n}") for n, i in enumerate(dependents)]
+    names = [f"v{n}" for n in range(len(dependents))]
+    groups = _groups(rows.select("a", "b", *values), list(left), *names)
+    if part is not None:
+        groups = groups.where(part)
+    if among is not None:
+        groups = candidates(groups, among, "set", "ga")
+    differ = groups.groupBy("set", "ga", "gb").agg(*[(F.min(v) != F.max(v)).alias(v) for v in names])
+    by_set = differ.groupBy("set").agg(*[F.bool_or(v) for v in names])
+    # One row per set.
+    ruled_out = {r[0]: {a for a, differs in zip(dependents, r[1:]) if differs} for r in by_set.collect()}
+    return _not_empty({c: dependents - ruled_out.get(i, set()) for i, (c, dependents) in enumerate(left.items())})
+
+
+def _not_empty(left: Open) -> Open:
+    return {c: dependents for c, dependents in left.items() if dependents}
+
+
+def _shared_groups(rows: DataFrame, sets: list[Columns]) -> DataFrame:
+    """The groups in which different rows agree, with their number of rows ``n``."""
+    groups = _groups(rows, sets, "row").groupBy("set", "ga")
+    return write_intermediate(
+        groups.agg(F.min("row").alias("least"), F.max("row").alias("most"), F.count(F.lit(1)).alias("n"))
+        .where("least != most")
+        .select("set", "ga", "n")
+    )
+
+
+def _few_agreeing(rows: DataFrame, sets: list[Columns], shared: DataFrame) -> dict[Columns, DataFrame]:
+    """For each set in which few rows agree, these rows, and maybe some others."""
+    sizes = {r.set: r.n for r in shared.groupBy("set").agg(F.sum("n").alias("n")).collect()}
+    most = rows.count() // FEW
+    few = [i for i in range(len(sets)) if 0 < sizes.get(i, 0) <= most]
+    if not few:
+        return {}
+    groups = _groups(rows, [sets[i] for i in few], "a", "b", "row")
+    numbers = F.get(F.array(*map(F.lit, few)), F.col("set"))
+    kept = write_intermediate(candidates(groups.withColumn("set", numbers), shared, "set", "ga").select("set", "a", "b", "row"))
+    return {sets[i]: kept.where(F.col("set") == i) for i in few}
 
 
 def minimal_keys(table: DataFrame, largest: int = LARGEST) -> list[Columns]:
     """All minimal sets of up to ``largest`` columns, by position, in which no two different
     rows agree.  NULL equals NULL; repeated rows count once."""
-    rows = coded_rows(table)
-    return _minimal_keys(rows, len(table.columns), largest)
+    return _minimal_keys(coded_rows(table), len(table.columns), largest)
 
 
 def _minimal_keys(rows: DataFrame, columns: int, largest: int) -> list[Columns]:
-    keys: list[Columns] = []
-    for size in range(1, largest + 1):
-        sets = [c for c in combinations(range(columns), size) if not any(set(key) <= set(c) for key in keys)]
-        for part in _samples(rows):
-            if sets:
-                repeated = _groups(part, sets).groupBy("group").count().where("count > 1")
-                # One row per set at most.
-                ruled_out = {r.set for r in repeated.select("group.set").distinct().collect()}
-                sets = [c for i, c in enumerate(sets) if i not in ruled_out]
-        keys += sets
-    return keys
+    return [key for key, _ in _determined(rows, columns, [ROW], range(1, largest + 1))]
 
 
 def composite_keys(spark: SparkSession, tables: dict[str, DataFrame], largest: int = LARGEST) -> DataFrame:
@@ -91,8 +165,9 @@ def composite_keys(spark: SparkSession, tables: dict[str, DataFrame], largest: i
     for name, table in tables.items():
         rows = coded_rows(table)
         keys = _minimal_keys(rows, len(table.columns), largest)
-        with_null = [F.count_if(F.greatest(F.lit(False), *[F.get("nulls", F.lit(i)) for i in key])) for key in keys]
-        nulls = rows.agg(F.count(F.lit(1)), *with_null).first()[1:]
+        with_null = [F.greatest(F.lit(False), F.lit(False), *[F.get("nulls", F.lit(i)) for i in key]) for key in keys]
+        different = rows.select("row", F.array(*with_null).alias("null_in")).where(F.exists("null_in", lambda x: x)).distinct()
+        nulls = different.agg(F.count(F.lit(1)), *[F.count_if(F.get("null_in", F.lit(i))) for i in range(len(keys))]).first()[1:]
         found += [(name, [table.columns[i] for i in key], n) for key, n in zip(keys, nulls)]
     return spark.createDataFrame(found, "table_name string, columns array<string>, nulls long")
 
@@ -101,29 +176,8 @@ def minimal_dependencies(table: DataFrame, largest: int = 2) -> list[tuple[Colum
     """All pairs of a minimal set of up to ``largest`` columns and a column that it determines.
 
     Columns with one value in all rows are determined by the empty set."""
-    rows, width = coded_rows(table), len(table.columns)
-    found: list[tuple[Columns, int]] = []
-    for size in range(largest + 1):
-        open_pairs = {
-            c: {a for a in range(width) if a not in c and not any(set(x) <= set(c) for x, other in found if other == a)}
-            for c in combinations(range(width), size)
-        }
-        for part in _samples(rows):
-            open_pairs = {c: dependent for c, dependent in open_pairs.items() if dependent}
-            if open_pairs:
-                differing = _differing(part, list(open_pairs), sorted(set().union(*open_pairs.values())))
-                open_pairs = {c: dependent - differing.get(i, set()) for i, (c, dependent) in enumerate(open_pairs.items())}
-        found += [(c, a) for c, dependent in open_pairs.items() for a in sorted(dependent)]
-    return found
-
-
-def _differing(rows: DataFrame, sets: list[Columns], dependents: list[int]) -> dict[int, set[int]]:
-    """For each set, by number, the columns in which rows that agree in the set differ."""
-    values = [F.get("a", F.lit(i)).alias(f"a{i}") for i in dependents]
-    apart = [F.min(f"a{i}") != F.max(f"a{i}") for i in dependents]
-    in_groups = _groups(rows, sets, *values).groupBy("group").agg(*[test.alias(f"d{i}") for i, test in zip(dependents, apart)])
-    by_set = in_groups.groupBy("group.set").agg(*[F.bool_or(f"d{i}").alias(f"d{i}") for i in dependents])
-    return {r[0]: {a for a, differs in zip(dependents, r[1:]) if differs} for r in by_set.collect()}
+    width = len(table.columns)
+    return _determined(coded_rows(table), width, range(width), range(largest + 1))
 
 
 def column_dependencies(spark: SparkSession, tables: dict[str, DataFrame], largest: int = 2) -> DataFrame:

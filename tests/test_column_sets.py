@@ -71,3 +71,22 @@ def test_keys_and_dependencies_of_stored_tables(spark, data_root):
         assert all(n == sum(any(r[names.index(c)] is None for c in key) for r in set(rows)) for key, n in found.items())
         expected = {(name, *(names[i] for i in c), names[a]) for c, a in _plain_dependencies(rows, len(names))}
         assert {d for d in dependencies if d[0] == name} == expected
+
+
+def test_sets_in_which_few_rows_agree_spare_the_larger_sets_a_full_search(spark, monkeypatch):
+    random.seed(5)
+    n = 6000
+    rows = [(i % n, *(random.randrange(k) for k in (9, 40, 300)), i // 7) for i in range(n)]
+    rows += [(1, *rows[1][1:4], 99_999), (2, 10, 41, 301, 2 // 7), (3, 10, *rows[3][2:])]
+    asked = []
+    groups = column_sets._groups
+
+    def counted(part, sets, *others):
+        asked.append(part.count() * len(sets))
+        return groups(part, sets, *others)
+
+    monkeypatch.setattr(column_sets, "_groups", counted)
+    table = spark.createDataFrame(rows, "a long, b long, c long, d long, e long").repartition(4)
+    assert sorted(column_sets.minimal_keys(table)) == sorted(_plain_keys(rows, 5))
+    assert sorted(column_sets.minimal_dependencies(table)) == sorted(_plain_dependencies(rows, 5))
+    assert max(asked) <= 5 * len(rows), max(asked) / len(rows)
