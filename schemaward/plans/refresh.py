@@ -12,29 +12,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from schemaward.functions.fingerprint import fingerprint_frame
 from schemaward.functions.values import column, render
+from schemaward.operators.candidates import candidates
 from schemaward.operators.histograms import chunked_documents, stored_bytes
 from schemaward.plans.migrate import STORE_CHUNK_BYTES
 from schemaward.session import write_intermediate
 from schemaward.sources.store import histogram_store_scan, store_documents, write_documents
 
+NESTED = (T.ArrayType, T.StructType, T.MapType)
+
 
 def row_changes(before: DataFrame, now: DataFrame) -> DataFrame:
     """Rows that occur more often in one of two states of a table.
 
     Each different row once, with all columns in the struct ``row``, and ``removed`` and
     ``added``, by how many it became fewer or more.  NULL equals NULL; columns go by name."""
-    sides = [_with_fingerprints(before, before.columns), _with_fingerprints(now, before.columns)]
-    marked = [side.select("_fp", F.lit(n).alias("step")) for side, n in zip(sides, (-1, 1))]
+    other = {f.name: f.dataType for f in now.schema.fields}
+    as_text = {f.name for f in before.schema.fields if f.dataType != other[f.name] or isinstance(f.dataType, NESTED)}
+    sides = [_with_codes(table, before.columns, as_text) for table in (before, now)]
+    code = ["code_a", "code_b"]
+    marked = [side.select(*code, F.lit(n).alias("step")) for side, n in zip(sides, (-1, 1))]
     changes = write_intermediate(
-        marked[0].union(marked[1]).groupBy("_fp").agg(F.sum("step").alias("change")).where("change <> 0")
+        marked[0].union(marked[1]).groupBy(*code).agg(F.sum("step").alias("change")).where("change <> 0")
     )
     # A removed row is found in the earlier state, an added one in the later.
-    found = [
-        side.join(changes.where(f"change * {n} > 0"), "_fp").dropDuplicates(["_fp"]) for side, n in zip(sides, (-1, 1))
-    ]
+    found = []
+    for side, n in zip(sides, (-1, 1)):
+        wanted = changes.where(f"change * {n} > 0")
+        found.append(candidates(side, wanted, *code).join(wanted, code).dropDuplicates(code))
     return found[0].unionByName(found[1]).select(
         "row",
         F.greatest(-F.col("change"), F.lit(0)).cast("long").alias("removed"),
@@ -42,9 +49,17 @@ def row_changes(before: DataFrame, now: DataFrame) -> DataFrame:
     )
 
 
-def _with_fingerprints(table: DataFrame, columns: list[str]) -> DataFrame:
-    row = F.struct(*map(column, columns)).alias("row")
-    return fingerprint_frame(table, "strict", "none", columns, keep=[row])
+def _with_codes(table: DataFrame, columns: list[str], as_text: set[str]) -> DataFrame:
+    """Each ``row`` with two 64-bit codes of its values, which differ for different rows.
+
+    Values in the columns ``as_text`` take part in their text form, others as they are."""
+    types = {f.name: f.dataType for f in table.schema.fields}
+    row = table.select(F.struct(*map(column, columns)).alias("row"))
+    values = [F.col("row").getField(c) for c in columns]
+    values = [render(v, types[c]) if c in as_text else v for c, v in zip(columns, values)]
+    parts = [part for v in values for part in (v.isNull(), v)]
+    codes = [F.xxhash64(F.lit(salt), *parts).alias(name) for name, salt in (("code_a", 1), ("code_b", 2))]
+    return row.select("row", *codes)
 
 
 def changed_values(changes: DataFrame) -> DataFrame:

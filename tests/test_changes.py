@@ -50,6 +50,15 @@ def test_a_refreshed_profile_equals_a_new_one(spark, scratch, before, now):
     assert tuple(sizes) in [((gone - new).total(), (new - gone).total()), (None, None)]
 
 
+def test_changed_rows_are_found_without_writing_every_row_as_text(spark):
+    before = spark.createDataFrame([(1, "a", 0.0), (2, None, None), (2, None, None), (3, "c", 1.5)], "id long, text string, x double")
+    now = spark.createDataFrame([(1, "a", -0.0), (2, None, None), (3, "d", 1.5)], "id int, text string, x double")
+    changes = refresh.row_changes(before, now)
+    assert sorted((*r.row[:2], r.removed, r.added) for r in changes.collect() if r.row.text) == [(3, "c", 1, 0), (3, "d", 0, 1)]
+    assert [(r.removed, r.added) for r in changes.collect() if not r.row.text] == [(1, 0)]
+    assert "sha2(" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refreshed_profiles_of_drifted_copies(spark, data_root):
     folder = f"{data_root}/odd"
     found = warehouse.refresh_profile(spark, folder).collect()
