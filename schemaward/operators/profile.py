@@ -21,8 +21,7 @@ from schemaward.functions.values import (
     normalize_float,
     render_strict,
 )
-from schemaward.operators.histograms import schema_histograms
-from schemaward.sources.endpoints import columns_frame
+from schemaward.operators.histograms import table_histograms
 
 
 def _stack(agg_row: DataFrame, table: str, names: list[str], fields: list[str]) -> DataFrame:
@@ -109,29 +108,30 @@ def column_profile_summary(spark: SparkSession, tables: dict) -> DataFrame:
     """Per table and column: rows, NULLs, distinct non-NULL values and the most
     frequent non-NULL value (ties to the least text) with its count.
 
-    Built on the histogram plan, then one aggregate per column over its distinct
-    values; ``min_by`` keeps that aggregate partial on the map side.
+    Built on the histogram plan, then one aggregate without keys over each column's
+    distinct values: grouping all columns together by name would sort the values first.
     """
-    hist = schema_histograms(spark, tables, "strict")
+    schema = "table_name string, column_name string, rows long, nulls long, distinct long, top_value string, top_count long"
+    parts = [_column_summary(df, name, c) for name, df in tables.items() for c in df.columns]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _column_summary(df: DataFrame, table: str, name: str) -> DataFrame:
     non_null = F.col("value").isNotNull()
-    summary = hist.groupBy("table_name", "column_name").agg(
+    summary = table_histograms(df, "strict", [name]).agg(
         F.sum("count").alias("rows"),
-        F.coalesce(F.sum(F.when(~non_null, F.col("count"))), F.lit(0)).alias("nulls"),
+        F.sum(F.when(~non_null, F.col("count"))).alias("nulls"),
         F.count_if(non_null).alias("distinct"),
         F.min_by(
             F.struct(F.col("value"), F.col("count")),
             F.when(non_null, F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))),
         ).alias("_top"),
     )
-    # Every column's counts add up to its table's row count; a column of an empty
-    # table has no histogram rows and reports 0.
-    cols = columns_frame(spark, {n: df.schema for n, df in tables.items()})
-    return cols.join(summary, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
-        F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+    # A column of an empty table has no histogram rows and reports 0.
+    return summary.select(
+        F.lit(table).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct")],
         F.col("_top.value").alias("top_value"),
         F.col("_top.count").cast("long").alias("top_count"),
     )

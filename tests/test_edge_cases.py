@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from schemaward.functions import fingerprint as fpr
 from schemaward.functions import values as val
-from schemaward.operators import checks, diff, histograms
+from schemaward.operators import checks, diff, histograms, profile
 from schemaward.plans import migrate, verify
 from schemaward.sources import endpoints as ep
 from schemaward.sources import store as st
@@ -366,3 +366,15 @@ def test_profile_summary_of_empty_and_all_null_columns(spark):
         ("t", "a"): (3, 3, 0, None, None),
         ("t", "b"): (3, 0, 2, "y", 2),
     }
+
+
+def test_column_summaries_do_not_sort_the_values(spark):
+    table = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (3, "b"), (2, "a")], "id long, text string")
+    found = profile.column_profile_summary(spark, {"t": table, "none": table.limit(0)})
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("none", "id", 0, 0, 0, None, None),
+        ("none", "text", 0, 0, 0, None, None),
+        ("t", "id", 5, 0, 3, "2", 2),
+        ("t", "text", 5, 1, 2, "a", 2),
+    ]
+    assert "Sort [" not in found._jdf.queryExecution().executedPlan().toString()
