@@ -109,8 +109,11 @@ def row_serialize(df: DataFrame, mode: str = "strict", tie: str = "down") -> Dat
 
 
 def sha256_digest(payload: Column) -> Column:
-    """32-byte SHA-256 digest of the UTF-8 payload (binary; cheaper to shuffle than hex)."""
-    return F.unhex(F.sha2(payload, 256))
+    """32-byte SHA-256 digest of the UTF-8 payload (binary; cheaper to shuffle than hex).
+
+    Declared as never null, else each join by it would first compute it once more to leave
+    out nulls."""
+    return F.coalesce(F.unhex(F.sha2(payload, 256)), F.lit(b""))
 
 
 def digest_hex(digest: Column) -> Column:

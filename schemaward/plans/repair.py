@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schemaward.functions.fingerprint import fingerprint_frame
+from schemaward.operators.candidates import candidates, with_candidates
 from schemaward.operators.diff import side_counts
 from schemaward.plans.verify import schema_differences
 from schemaward.session import write_intermediate
@@ -36,14 +37,14 @@ def repair_copy(
             deleted = F.lit(0) if target is None else F.lit(target.count())
             changes = repaired.read(spark, name).agg(F.lit(0).alias("kept"), deleted.alias("deleted"), F.count(F.lit(1)).alias("inserted"))
         else:
-            counts = write_intermediate(side_counts(source, target, "strict", tie).select("_fp", "n_source", "n_target"))
-            repaired.write(_repaired_rows(source, target, counts, tie), name)
+            counts = side_counts(source, target, "strict", tie).select("_fp", "n_source", "n_target")
+            differing = write_intermediate(counts.where("n_source <> n_target"))
+            repaired.write(_repaired_rows(source, target, differing, tie), name)
             both = F.least("n_source", "n_target")
-            changes = counts.agg(
-                F.sum(both).alias("kept"),
-                F.sum(F.col("n_target") - both).alias("deleted"),
-                F.sum(F.col("n_source") - both).alias("inserted"),
-            )
+            deleted = F.coalesce(F.sum(F.col("n_target") - both), F.lit(0))
+            changed = differing.agg(deleted.alias("deleted"), F.sum(F.col("n_source") - both).alias("inserted"))
+            rows = target.agg(F.count(F.lit(1)).alias("rows"))
+            changes = changed.crossJoin(rows).withColumn("kept", F.col("rows") - F.col("deleted"))
         results.append(
             changes.select(
                 F.lit(name).alias("table_name"),
@@ -53,18 +54,23 @@ def repair_copy(
     return reduce(DataFrame.unionByName, results)
 
 
-def _repaired_rows(source: DataFrame, target: DataFrame, counts: DataFrame, tie: str) -> DataFrame:
-    """The target's rows that the source has too, and the source's rows that the target lacks."""
+def _repaired_rows(source: DataFrame, target: DataFrame, differing: DataFrame, tie: str) -> DataFrame:
+    """The target's rows that the source has too, and the source's rows that the target lacks.
+
+    Only rows that may differ are shuffled; the others go straight from the target to the result."""
     compared = source.columns
     kept = F.least("n_source", "n_target")
-    surplus = counts.where("n_target > n_source").select("_fp", F.col("n_target").alias("rows"), kept.alias("take"))
-    lacking = counts.where("n_source > n_target").select(
+    surplus = differing.where("n_target > n_source").select("_fp", F.col("n_target").alias("rows"), kept.alias("take"))
+    lacking = differing.where("n_source > n_target").select(
         "_fp", F.col("n_source").alias("rows"), (F.col("n_source") - F.col("n_target")).alias("take")
     )
-    held = _with_fingerprints(target, compared, tie)
-    stay = held.join(surplus, "_fp", "left_anti").unionByName(_take(held.join(surplus, "_fp")))
-    missing = _take(_with_fingerprints(source, compared, tie).join(lacking, "_fp"))
-    return stay.select("row.*").unionByName(missing.select("row.*"))
+    held = with_candidates(_with_fingerprints(target, compared, tie), surplus, "_fp")
+    equal = held.where("not is_candidate").select("row")
+    unsure = write_intermediate(held.where("is_candidate").select("_fp", "row"))
+    stay = unsure.join(surplus, "_fp", "left_anti").unionByName(_take(unsure.join(surplus, "_fp")))
+    wanted = write_intermediate(candidates(_with_fingerprints(source, compared, tie), lacking, "_fp"))
+    missing = _take(wanted.join(lacking, "_fp"))
+    return equal.select("row.*").unionByName(stay.select("row.*")).unionByName(missing.select("row.*"))
 
 
 def _with_fingerprints(table: DataFrame, compared: list[str], tie: str) -> DataFrame:

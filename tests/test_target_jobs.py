@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from schemaward.jobs import warehouse
 from schemaward.operators import archive, keys, targets
+from schemaward.plans import repair
 from schemaward.plans.repair import repair_copy
 from schemaward.plans.verify import verify_copy
 from schemaward.sources.endpoints import Endpoint, EndpointError
@@ -62,6 +63,19 @@ def test_repair_adds_missing_copies_of_a_repeated_row(spark, scratch):
     assert repaired.read(spark, "t").count() == 1000
 
 
+def test_repair_moves_only_rows_that_may_differ(spark, scratch, monkeypatch):
+    src, copy, repaired, _ = _endpoints(scratch)
+    rows = spark.range(5000).selectExpr("id", "cast(id % 7 as string) as text")
+    src.write(rows, "t")
+    copy.write(rows.where("id <> 3").union(rows.where("id in (8, 9)")), "t")
+    stored = []
+    write = repair.write_intermediate
+    monkeypatch.setattr(repair, "write_intermediate", lambda df: stored.append(df.count()) or write(df))
+    assert tuple(repair_copy(spark, src, copy, repaired, ["t"]).first()) == ("t", 4999, 2, 1)
+    assert sorted(repaired.read(spark, "t").collect()) == sorted(rows.collect())
+    assert sum(stored) < 100
+
+
 def test_repair_refuses_the_source_and_the_current_copy(spark, scratch):
     src, copy, _, _ = _endpoints(scratch)
     for endpoint in (src, copy):
