@@ -90,3 +90,9 @@ def test_sets_in_which_few_rows_agree_spare_the_larger_sets_a_full_search(spark,
     assert sorted(column_sets.minimal_keys(table)) == sorted(_plain_keys(rows, 5))
     assert sorted(column_sets.minimal_dependencies(table)) == sorted(_plain_dependencies(rows, 5))
     assert max(asked) <= 5 * len(rows), max(asked) / len(rows)
+
+
+def test_nulls_of_keys_count_repeated_rows_once(spark):
+    rows = [(1, None, "x"), (1, None, "x"), (1, 2, "x"), (2, 2, "x"), (None, 2, None), (None, 2, None)]
+    table = spark.createDataFrame(rows, "a long, b long, c string")
+    assert [tuple(r) for r in column_sets.composite_keys(spark, {"t": table}).collect()] == [("t", ["a", "b"], 2)]
