@@ -2,10 +2,12 @@
 
 A set is a key if no two different rows agree in it, so a key determines the whole row.  Two
 rows are enough to rule a set out, and most sets are ruled out by a few rows, so growing samples
-are asked first: of the rows, then of the groups of rows that agree in a set.  Only what they
-leave is confirmed on all rows.  These are mostly sets in which hardly any rows agree.  Those
-rows are kept, since no others can agree in a larger set with the same columns.  Sets are tried
-by size, and none that holds a known key or determinant: only minimal ones are wanted.
+are asked first: of the rows, then of the values of single columns.  All rows with such a value
+are asked together, so they hold every row that agrees with them in a set with that column.
+Only what samples leave is confirmed on all rows.  These are mostly sets in which hardly any
+rows agree.  Those rows are kept, since no others can agree in a larger set with the same
+columns.  Sets are tried by size, and none that holds a known key or determinant: only minimal
+ones are wanted.
 
 Values take part as two 64-bit codes, so different values have different codes for any number
 of rows that can be stored; NULL has a code of its own.
@@ -26,8 +28,8 @@ from schemaward.session import write_intermediate
 
 #: One row in so many is asked first, then more.
 SAMPLES = (4096, 64)
-#: One group of agreeing rows in so many is asked before all groups.
-GROUPS = 64
+#: All rows with one value in so many of a column are asked before all rows.
+VALUES = 64
 #: The rows that agree in a set are kept for larger sets if they are at most one in so many.
 FEW = 64
 LARGEST = 3
@@ -55,15 +57,17 @@ def _groups(rows: DataFrame, sets: list[Columns], *others: str) -> DataFrame:
     """Each row once per set, with the number of the ``set``, the codes ``ga`` and ``gb`` of its
     values in it, and the columns ``others``.
 
-    All ``sets`` have the same size."""
+    All ``sets`` have the same size.  Rows with a column ``value_of`` are only in sets with that one."""
     size = len(sets[0])
-    positions = F.array(*[F.array(*map(F.lit, columns)) for columns in sets])
+    numbered = F.array(*[F.struct(F.lit(n).alias("set"), F.array(*map(F.lit, c)).alias("columns")) for n, c in enumerate(sets)])
+    if "value_of" in rows.columns:
+        numbered = F.filter(numbered, lambda s: F.array_contains(s["columns"], F.col("value_of")))
 
-    def group(columns: Column, number: Column) -> Column:
-        codes = [F.xxhash64(F.lit(0), *[F.get(c, F.get(columns, F.lit(i))) for i in range(size)]).alias(f"g{c}") for c in "ab"]
-        return F.struct(number.alias("set"), *codes)
+    def group(s: Column) -> Column:
+        codes = [F.xxhash64(F.lit(0), *[F.get(c, F.get(s["columns"], F.lit(i))) for i in range(size)]).alias(f"g{c}") for c in "ab"]
+        return F.struct(s["set"].alias("set"), *codes)
 
-    return rows.select(F.explode(F.transform(positions, group)).alias("group"), *others).select("group.*", *others)
+    return rows.select(F.explode(F.transform(numbered, group)).alias("group"), *others).select("group.*", *others)
 
 
 def _determined(rows: DataFrame, width: int, dependents: Iterable[int], sizes: Iterable[int]) -> list[tuple[Columns, int]]:
@@ -71,7 +75,9 @@ def _determined(rows: DataFrame, width: int, dependents: Iterable[int], sizes: I
     ``dependents`` that it determines."""
     place = F.pmod(F.xxhash64("row"), F.lit(max(SAMPLES)))
     sample = write_intermediate(rows.withColumn("place", place).where(F.col("place") < max(SAMPLES) // min(SAMPLES)))
+    variety = sample.agg(F.array(*[F.approx_count_distinct(F.get("a", F.lit(i))) for i in range(width)])).first()[0]
     found: list[tuple[Columns, int]] = []
+    asked: set[int] = set()
     agreeing: dict[Columns, DataFrame] = {}
     for size in sizes:
         left = {
@@ -84,31 +90,44 @@ def _determined(rows: DataFrame, width: int, dependents: Iterable[int], sizes: I
         for smaller, few in agreeing.items():
             inside = {c: left.pop(c) for c in list(left) if set(smaller) <= set(c)}
             found += _pairs(_still_open(few, inside))
-        left = _still_open(rows, left, F.pmod("ga", F.lit(GROUPS)) == 0)
+        if size and left:
+            needed = {max(c, key=variety.__getitem__) for c in left}
+            if needed - asked:
+                more = _rows_of_some_values(rows, sorted(needed - asked))
+                of_values = of_values.union(more) if asked else more
+                asked |= needed
+            left = _still_open(of_values, left)
         if left:
             sets = list(left)
             shared = _shared_groups(rows, sets)
-            found += _pairs(_still_open(rows, left, among=shared))
-            agreeing |= _few_agreeing(rows, sets, shared)
+            agree = {r.set: r.n for r in shared.groupBy("set").agg(F.sum("n").alias("n")).collect()}
+            found += _pairs(_confirmed(rows, left, shared, agree))
+            if size < max(sizes):
+                agreeing |= _few_agreeing(rows, sets, shared, agree)
     return found
 
 
+def _rows_of_some_values(rows: DataFrame, columns: list[int]) -> DataFrame:
+    """All rows with some of the values of each of the ``columns``, never NULL, and that column
+    as ``value_of``."""
+    chosen = [F.when(~F.get("nulls", F.lit(i)) & (F.pmod(F.get("a", F.lit(i)), F.lit(VALUES)) == 0), F.lit(i)) for i in columns]
+    return write_intermediate(rows.select("*", F.explode(F.array_compact(F.array(*chosen))).alias("value_of")))
+
+
 def _pairs(determined: Open) -> list[tuple[Columns, int]]:
     return [(c, a) for c, dependents in determined.items() for a in sorted(dependents)]
 
 
-def _still_open(rows: DataFrame, left: Open, part: Column | None = None, among: DataFrame | None = None) -> Open:
+def _still_open(rows: DataFrame, left: Open, among: DataFrame | None = None) -> Open:
     """``left`` without what ``rows`` rule out: columns in which rows differ that agree in the set.
 
-    Asks only the groups that meet the condition ``part`` or may be ``among`` others."""
+    Asks only the groups that may be ``among`` others, if given."""
     if not left:
         return left
     dependents = sorted(set().union(*left.values()))
     values = [(F.col("row") if i == ROW else F.get("a", F.lit(i))).alias(f"v{n}") for n, i in enumerate(dependents)]
     names = [f"v{n}" for n in range(len(dependents))]
-    groups = _groups(rows.select("a", "b", *values), list(left), *names)
-    if part is not None:
-        groups = groups.where(part)
+    groups = _groups(rows.select("*", *values), list(left), *names)
     if among is not None:
         groups = candidates(groups, among, "set", "ga")
     differ = groups.groupBy("set", "ga", "gb").agg(*[(F.min(v) != F.max(v)).alias(v) for v in names])
@@ -124,7 +143,7 @@ def _not_empty(left: Open) -> Open:
 
 def _shared_groups(rows: DataFrame, sets: list[Columns]) -> DataFrame:
     """The groups in which different rows agree, with their number of rows ``n``."""
-    groups = _groups(rows, sets, "row").groupBy("set", "ga")
+    groups = _groups(rows, sets, "row").groupBy("set", "ga", "gb")
     return write_intermediate(
         groups.agg(F.min("row").alias("least"), F.max("row").alias("most"), F.count(F.lit(1)).alias("n"))
         .where("least != most")
@@ -132,15 +151,22 @@ def _shared_groups(rows: DataFrame, sets: list[Columns]) -> DataFrame:
     )
 
 
-def _few_agreeing(rows: DataFrame, sets: list[Columns], shared: DataFrame) -> dict[Columns, DataFrame]:
+def _confirmed(rows: DataFrame, left: Open, shared: DataFrame, agree: dict[int, int]) -> Open:
+    """What of ``left`` holds on all ``rows``, of which ``agree`` in each set, in ``shared`` groups."""
+    if all(dependents == {ROW} for dependents in left.values()):
+        return {c: dependents for i, (c, dependents) in enumerate(left.items()) if i not in agree}
+    return _still_open(rows, left, among=shared)
+
+
+def _few_agreeing(rows: DataFrame, sets: list[Columns], shared: DataFrame, agree: dict[int, int]) -> dict[Columns, DataFrame]:
     """For each set in which few rows agree, these rows, and maybe some others."""
-    sizes = {r.set: r.n for r in shared.groupBy("set").agg(F.sum("n").alias("n")).collect()}
     most = rows.count() // FEW
-    few = [i for i in range(len(sets)) if 0 < sizes.get(i, 0) <= most]
+    few = [i for i in range(len(sets)) if 0 < agree.get(i, 0) <= most]
     if not few:
         return {}
     groups = _groups(rows, [sets[i] for i in few], "a", "b", "row")
     numbers = F.get(F.array(*map(F.lit, few)), F.col("set"))
+    shared = shared.where(F.col("set").isin(few))
     kept = write_intermediate(candidates(groups.withColumn("set", numbers), shared, "set", "ga").select("set", "a", "b", "row"))
     return {sets[i]: kept.where(F.col("set") == i) for i in few}
 

@@ -92,6 +92,28 @@ def test_sets_in_which_few_rows_agree_spare_the_larger_sets_a_full_search(spark,
     assert max(asked) <= 5 * len(rows), max(asked) / len(rows)
 
 
+def test_sets_that_some_values_rule_out_are_not_asked_on_all_rows(spark, monkeypatch):
+    random.seed(8)
+    rows = []
+    for i in range(0, 9000, 2):
+        # Each pair of rows agrees in about half of the columns.
+        first = [random.randrange(10**9) for _ in range(7)]
+        second = [v if random.random() < 0.5 else random.randrange(10**9) for v in first]
+        rows += [(i, *first), (i + 1, *second)]
+    asked = []
+    groups = column_sets._groups
+
+    def counted(part, sets, *others):
+        if part.count() >= len(rows):
+            asked.append(len(sets))
+        return groups(part, sets, *others)
+
+    monkeypatch.setattr(column_sets, "_groups", counted)
+    table = spark.createDataFrame(rows, "a long, b long, c long, d long, e long, f long, g long, h long").repartition(4)
+    assert sorted(column_sets.minimal_keys(table)) == sorted(_plain_keys(rows, 8)) == [(0,)]
+    assert max(asked) <= 3, asked
+
+
 def test_nulls_of_keys_count_repeated_rows_once(spark):
     rows = [(1, None, "x"), (1, None, "x"), (1, 2, "x"), (2, 2, "x"), (None, 2, None), (None, 2, None)]
     table = spark.createDataFrame(rows, "a long, b long, c string")
